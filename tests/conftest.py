@@ -3,6 +3,7 @@ DuckDB cross-check of a DataFrame against a reference SQL statement."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -54,6 +55,10 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
