@@ -26,6 +26,6 @@ WITH c AS (
          + failed * (CASE WHEN strpos(test_name, 'release://') > 0 THEN 1 ELSE 0 END) * 1000000
          + failed * 1000 + flaky * 100 + slow AS DOUBLE) / 1000.0 AS score
   FROM w WHERE failed + flaky + slow > 0
-), o AS (SELECT test_name, min(owner) AS owner FROM test_result GROUP BY test_name)
+), o AS (SELECT test_name, min(coalesce(owner, 'unknown')) AS owner FROM test_result GROUP BY test_name)
 SELECT s.test_name, o.owner, s.score FROM s LEFT JOIN o ON s.test_name = o.test_name
 WHERE strpos(s.test_name, 'release://') = 0

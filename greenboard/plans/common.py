@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from greenboard.operators.owners import test_owners
 from greenboard.operators.window import normalized, results_in_window
 from greenboard.sources.commits import DEFAULT_LAST_N, index_commits
 from greenboard.sources.tables import read_table
@@ -22,3 +23,9 @@ def commits(spark: SparkSession, root: str, last_n: int = DEFAULT_LAST_N) -> Dat
 def window_results(spark: SparkSession, root: str) -> DataFrame:
     """RC with the reading rules applied (null owner 'unknown', null staging false)."""
     return normalized(results_in_window(results(spark, root), commits(spark, root)))
+
+
+def window_test_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Per test over all of R, with null owners read as 'unknown': its
+    smallest owner (the owner shown beside ranked tests)."""
+    return test_owners(normalized(results(spark, root)))
