@@ -18,6 +18,7 @@ from greenboard.functions.timeutil import (
     PACIFIC, in_working_hours as working_hours, local_wall_clock, wall_clock_as_utc,
 )
 from greenboard.operators.ordering import rank_rows
+from greenboard.sources.commits import DEFAULT_LAST_N, MAX_BROADCAST_COMMITS
 
 FAILING_WINDOW = 6          # idx <= 5
 FAILING_MIN = 3
@@ -35,24 +36,50 @@ TAG_PREFIX = "nightly"
 EXEMPT = {"engine-ml": "-cpu"}
 
 
-def _failed_rows(rc: DataFrame, window: int) -> DataFrame:
-    return rc.where((F.col("status") == F.lit(FAILED)) & (F.col("idx") < window))
+def _failed_counts(df: DataFrame, failed: Column, window: int) -> DataFrame:
+    """Per test: FAILED count over idx < window and the smallest idx with a
+    failure. `df` has test_name, idx and `failed` (a per-row 0 / 1 indicator
+    or a per-cell count)."""
+    rows = df.where((failed > 0) & (F.col("idx") < window))
+    return rows.groupBy("test_name").agg(
+        F.sum(failed).cast("bigint").alias("failed_count"),
+        F.min("idx").alias("most_recent_failure"))
+
+
+def _row_failed() -> Column:
+    return F.when(F.col("status") == F.lit(FAILED), F.lit(1)).otherwise(F.lit(0))
+
+
+def failing_from_counts(counts: DataFrame, minimum: int = FAILING_MIN) -> DataFrame:
+    return counts.where(F.col("failed_count") >= minimum)
+
+
+def flaky_from_counts(counts: DataFrame, minimum: int = FLAKY_MIN, recent: int = FLAKY_RECENT) -> DataFrame:
+    return counts.where((F.col("failed_count") >= minimum) & (F.col("most_recent_failure") <= recent))
 
 
 def failing_alerts(rc: DataFrame, window: int = FAILING_WINDOW, minimum: int = FAILING_MIN) -> DataFrame:
     """Tests with at least `minimum` FAILED rows with idx < window."""
-    per_test = _failed_rows(rc, window).groupBy("test_name").agg(
-        F.count(F.lit(1)).alias("failed_count"), F.min("idx").alias("most_recent_failure"))
-    return per_test.where(F.col("failed_count") >= minimum)
+    return failing_from_counts(_failed_counts(rc, _row_failed(), window), minimum)
+
+
+def failing_alerts_from_cells(cells: DataFrame, window: int = FAILING_WINDOW,
+                              minimum: int = FAILING_MIN) -> DataFrame:
+    """`failing_alerts` from precomputed `history.status_counts` cells."""
+    return failing_from_counts(_failed_counts(cells, F.col("num_failed"), window), minimum)
 
 
 def flaky_alerts(rc: DataFrame, window: int = FLAKY_WINDOW, minimum: int = FLAKY_MIN,
                  recent: int = FLAKY_RECENT) -> DataFrame:
     """Tests with at least `minimum` FAILED (not FLAKY) rows with idx < window
     whose newest such failure is at idx <= recent."""
-    per_test = _failed_rows(rc, window).groupBy("test_name").agg(
-        F.min("idx").alias("most_recent_failure"), F.count(F.lit(1)).alias("failed_count"))
-    return per_test.where((F.col("failed_count") >= minimum) & (F.col("most_recent_failure") <= recent))
+    return flaky_from_counts(_failed_counts(rc, _row_failed(), window), minimum, recent)
+
+
+def flaky_alerts_from_cells(cells: DataFrame, window: int = FLAKY_WINDOW, minimum: int = FLAKY_MIN,
+                            recent: int = FLAKY_RECENT) -> DataFrame:
+    """`flaky_alerts` from precomputed `history.status_counts` cells."""
+    return flaky_from_counts(_failed_counts(cells, F.col("num_failed"), window), minimum, recent)
 
 
 def in_working_hours(runs: DataFrame, zone: str = PACIFIC) -> DataFrame:
@@ -61,9 +88,17 @@ def in_working_hours(runs: DataFrame, zone: str = PACIFIC) -> DataFrame:
         "run_id", "as_of", local_wall_clock(F.col("as_of"), zone).alias("local_time"))
 
 
-def settled_commit(runs: DataFrame, commits: DataFrame, age_hours: int = SETTLE_HOURS) -> DataFrame:
+def settled_commit(runs: DataFrame, commits: DataFrame, age_hours: int = SETTLE_HOURS,
+                   index_size: int = DEFAULT_LAST_N) -> DataFrame:
     """Per alert run: the indexed commit of lowest idx whose author time is
-    strictly before as_of − age (not necessarily the latest by time)."""
+    strictly before as_of − age (not necessarily the latest by time).
+
+    This is a range (as-of) join, so it needs the commit index on every task:
+    C holds at most `index_size` rows, which must be within
+    MAX_BROADCAST_COMMITS."""
+    if index_size > MAX_BROADCAST_COMMITS:
+        raise ValueError(f"commit index of {index_size} rows is over the broadcast bound "
+                         f"{MAX_BROADCAST_COMMITS}")
     c = commits.select("idx", "sha", "unix_time")
     cutoff = F.unix_micros(F.col("as_of")) - F.lit(age_hours * 3600 * 1_000_000)
     pairs = runs.select("run_id", "as_of").join(

@@ -11,13 +11,17 @@ PERCENTILE_WINDOW = 51     # idx <= 50
 APPROX_ACCURACY = 10_000   # rank error about n / accuracy
 
 
-def duration_percentiles(rc: DataFrame, window: int = PERCENTILE_WINDOW) -> DataFrame:
+def duration_percentiles(rc: DataFrame, window: int = PERCENTILE_WINDOW,
+                         tests: DataFrame | None = None) -> DataFrame:
     """Per distinct RC test: exact p0, p50 and p90 of test_duration_s over
     rows with idx < window, linearly interpolated; 0, 0, 0 with no such rows.
+    `tests` may give the distinct RC test names when they are already at
+    hand (for example from the status cells), saving a pass over RC.
 
     Computed with a distributed sort, so a test with a huge history is never
     gathered into one task."""
-    tests = rc.select("test_name").distinct()
+    if tests is None:
+        tests = rc.select("test_name").distinct()
     recent = rc.where(F.col("idx") < window).select("test_name", "test_duration_s")
     pct = exact_percentiles(recent, "test_name", "test_duration_s", [0.0, 0.5, 0.9])
     out = tests.join(pct, on="test_name", how="left")

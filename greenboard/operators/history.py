@@ -14,18 +14,30 @@ from pyspark.sql import functions as F
 
 from greenboard.functions.status import FAILED, FLAKY, PASSED
 from greenboard.functions.text import RELEASE_MARKER, sha_short
-from greenboard.sources.commits import DEFAULT_LAST_N
+from greenboard.sources.commits import DEFAULT_LAST_N, commit_join_side
 
 NOT_RUN, PASS, FLAKY_VERDICT, FAILED_VERDICT = "not_run", "pass", "flaky", "failed"
 
 
+SLOW_SECONDS = 600.0      # a passing run longer than this is slow
+
+
 def status_counts(rc: DataFrame) -> DataFrame:
-    """Sparse counts of FAILED, FLAKY and PASSED rows per (test, commit idx)."""
+    """Sparse per-(test, commit idx) cells: counts of FAILED, FLAKY and
+    PASSED rows, of slow PASSED rows (over SLOW_SECONDS) and of PASSED rows
+    labelled flaky.
+
+    The cells are the compact form of RC that the per-test views share: at
+    most tests × indexed commits rows however many runs land, built with a
+    partial (map-side) aggregate. Ranking weights, timelines, failure rates,
+    link counts and alert counts are all sums over them."""
     s = F.col("status")
     return rc.groupBy("test_name", "idx").agg(
         F.count_if(s == FAILED).alias("num_failed"),
         F.count_if(s == FLAKY).alias("num_flaky"),
         F.count_if(s == PASSED).alias("num_passed"),
+        F.count_if((s == PASSED) & (F.col("test_duration_s") > SLOW_SECONDS)).alias("num_slow"),
+        F.count_if((s == PASSED) & (F.col("is_labeled_flaky") == F.lit(True))).alias("num_green_flaky"),
     )
 
 
@@ -40,26 +52,34 @@ def verdict(num_failed: Column, num_flaky: Column) -> Column:
     )
 
 
-def _grid(rc: DataFrame, commits: DataFrame, last_n: int) -> DataFrame:
-    """Every distinct RC test × every indexed commit, with commit details."""
-    tests = rc.select("test_name").distinct()
+def _grid(cells: DataFrame, commits: DataFrame, last_n: int) -> DataFrame:
+    """Every test with a cell × every indexed commit, with commit details."""
+    tests = cells.select("test_name").distinct()
     cells = tests.select("test_name", F.explode(F.sequence(F.lit(0), F.lit(last_n - 1))).alias("idx"))
     c = commits.select("idx", "message", "url", "avatar_url")
-    return cells.join(F.broadcast(c), on="idx", how="inner")
+    return cells.join(commit_join_side(c, last_n), on="idx", how="inner")
 
 
-def commit_timeline(rc: DataFrame, commits: DataFrame, last_n: int = DEFAULT_LAST_N) -> DataFrame:
-    """Per test and indexed commit: counts by status (null where not run)."""
-    grid = _grid(rc, commits, last_n)
-    out = grid.join(status_counts(rc), on=["test_name", "idx"], how="left")
+def timeline_from_cells(cells: DataFrame, commits: DataFrame,
+                        last_n: int = DEFAULT_LAST_N) -> DataFrame:
+    """`commit_timeline` from precomputed `status_counts` cells."""
+    counts = cells.select("test_name", "idx", "num_failed", "num_flaky", "num_passed")
+    out = _grid(cells, commits, last_n).join(counts, on=["test_name", "idx"], how="left")
     return out.select("test_name", "idx", "message", "url", "avatar_url",
                       "num_failed", "num_flaky", "num_passed")
 
 
+def commit_timeline(rc: DataFrame, commits: DataFrame, last_n: int = DEFAULT_LAST_N) -> DataFrame:
+    """Per test and indexed commit: counts by status (null where not run)."""
+    return timeline_from_cells(status_counts(rc), commits, last_n)
+
+
 def commit_verdicts(rc: DataFrame, commits: DataFrame, last_n: int = DEFAULT_LAST_N) -> DataFrame:
     """Per test and indexed commit: counts and the verdict."""
-    grid = _grid(rc, commits, last_n).select("test_name", "idx")
-    out = grid.join(status_counts(rc), on=["test_name", "idx"], how="left")
+    cells = status_counts(rc)
+    grid = _grid(cells, commits, last_n).select("test_name", "idx")
+    out = grid.join(cells.select("test_name", "idx", "num_failed", "num_flaky", "num_passed"),
+                    on=["test_name", "idx"], how="left")
     return out.select("test_name", "idx", "num_failed", "num_flaky", "num_passed",
                       verdict(F.col("num_failed"), F.col("num_flaky")).alias("verdict"))
 
@@ -67,7 +87,19 @@ def commit_verdicts(rc: DataFrame, commits: DataFrame, last_n: int = DEFAULT_LAS
 def failure_rates(rc: DataFrame) -> DataFrame:
     """Per test: commits where it ran, and the percentage of those with a
     failed verdict, and with a failed or flaky verdict."""
-    v = status_counts(rc).select(
+    return failure_rates_from_cells(status_counts(rc))
+
+
+def link_counts_from_cells(cells: DataFrame) -> DataFrame:
+    """Per test with failed or flaky runs: how many (the size of its
+    `failure_links`)."""
+    n = F.sum(F.col("num_failed") + F.col("num_flaky")).cast("bigint")
+    return cells.groupBy("test_name").agg(n.alias("n_links")).where(F.col("n_links") > 0)
+
+
+def failure_rates_from_cells(cells: DataFrame) -> DataFrame:
+    """`failure_rates` from precomputed `status_counts` cells."""
+    v = cells.select(
         "test_name", verdict(F.col("num_failed"), F.col("num_flaky")).alias("v"))
     agg = v.groupBy("test_name").agg(
         F.count(F.lit(1)).alias("ran"),

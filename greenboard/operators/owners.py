@@ -19,6 +19,13 @@ def test_owners(results: DataFrame) -> DataFrame:
     return results.groupBy("test_name").agg(F.min("owner").alias("owner"))
 
 
+def test_labels(results: DataFrame) -> DataFrame:
+    """Per test, in one pass over the fact table: `labeled_flaky` and the
+    `test_owners` owner of the rows as given."""
+    return results.groupBy("test_name").agg(
+        F.bool_or("is_labeled_flaky").alias("is_labeled_flaky"), F.min("owner").alias("owner"))
+
+
 def all_owners(results: DataFrame) -> DataFrame:
     """Distinct non-null owners, exact text."""
     return results.select("owner").where(F.col("owner").isNotNull()).distinct()

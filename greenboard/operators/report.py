@@ -14,28 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenboard.operators.history import failure_rates
-
 
 def test_cards(ranked: DataFrame, timeline: DataFrame, percentiles: DataFrame,
-               flaky: DataFrame, owners: DataFrame, links: DataFrame,
-               latest: DataFrame) -> DataFrame:
+               labels: DataFrame, link_counts: DataFrame, latest: DataFrame) -> DataFrame:
     """One nested card per ranked test: status timeline in commit order,
-    run-time stats [p0, p50, p90], flaky label, owner, link count and the
-    newest failure links."""
+    run-time stats [p0, p50, p90], flaky label and owner (`labels`), link
+    count (`link_counts`: test_name, n_links) and the newest failure links."""
     bar = timeline.groupBy("test_name").agg(F.array_sort(F.collect_list(F.struct(
         F.col("idx"), F.col("num_failed"), F.col("num_flaky"), F.col("num_passed"),
         F.col("message"), F.col("avatar_url").alias("author_avatar"),
         F.col("url").alias("commit_url")))).alias("status_segment_bar"))
-    n_links = links.groupBy("test_name").agg(F.count(F.lit(1)).alias("n_links"))
     preview = latest.groupBy("test_name").agg(F.array_sort(F.collect_list(F.struct(
         "n", "idx", "sha", "job_url", "build_env", "os", "status", "days_ago"))).alias("latest_links"))
     cards = ranked.select("rank", "test_name", "score") \
         .join(bar, "test_name", "left") \
         .join(percentiles, "test_name", "left") \
-        .join(flaky, "test_name", "left") \
-        .join(owners, "test_name", "left") \
-        .join(n_links, "test_name", "left") \
+        .join(labels.select("test_name", "is_labeled_flaky", "owner"), "test_name", "left") \
+        .join(link_counts, "test_name", "left") \
         .join(preview, "test_name", "left")
     return cards.select(
         "rank", F.col("test_name").alias("name"), "score", "status_segment_bar",
@@ -43,16 +38,15 @@ def test_cards(ranked: DataFrame, timeline: DataFrame, percentiles: DataFrame,
         F.coalesce(F.col("n_links"), F.lit(0)).alias("n_links"), "latest_links")
 
 
-def test_health_table(ranked: DataFrame, rc: DataFrame, percentiles: DataFrame,
-                      owners: DataFrame, flaky: DataFrame, linked: DataFrame) -> DataFrame:
-    """One flat row per ranked test: score, failure rates, p50 / p90, owner,
-    flaky label and linked issue URL."""
-    rates = failure_rates(rc).select("test_name", "fail_pct", "fail_or_flaky_pct")
+def test_health_table(ranked: DataFrame, rates: DataFrame, percentiles: DataFrame,
+                      labels: DataFrame, linked: DataFrame) -> DataFrame:
+    """One flat row per ranked test: score, failure rates (`rates`), p50 /
+    p90, owner and flaky label (`labels`) and linked issue URL."""
+    rates = rates.select("test_name", "fail_pct", "fail_or_flaky_pct")
     out = ranked.select("rank", "test_name", "score") \
         .join(rates, "test_name", "left") \
         .join(percentiles.select("test_name", "p50", "p90"), "test_name", "left") \
-        .join(owners, "test_name", "left") \
-        .join(flaky, "test_name", "left") \
+        .join(labels.select("test_name", "owner", "is_labeled_flaky"), "test_name", "left") \
         .join(linked.select("test_name", "issue_url"), "test_name", "left")
     return out.select("rank", "test_name", "score", "fail_pct", "fail_or_flaky_pct", "p50", "p90",
                       "owner", "is_labeled_flaky", "issue_url")

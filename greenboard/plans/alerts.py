@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from greenboard.operators import (
     alerts, durations, history, issues, owners as owner_ops, ranking, rates, report, snapshots,
 )
-from greenboard.plans.common import commits, results, window_results, window_test_owners
+from greenboard.plans.common import (
+    commits, results, window_cells, window_results, window_test_labels, window_test_owners,
+)
 from greenboard.plans.history import latest_alert_time
 from greenboard.sources import tables
 from greenboard.sources.tables import read_table
@@ -73,7 +75,7 @@ def link_issues(spark: SparkSession, root: str) -> DataFrame:
 def issue_drafts(spark: SparkSession, root: str) -> DataFrame:
     """Per failing test, a new-issue draft or its existing issue."""
     latest = history.latest_failures(window_results(spark, root), latest_alert_time(spark, root))
-    linked = issues.link_issues(read_table(spark, root, "issues"), results(spark, root))
+    linked = issues.link_issues(read_table(spark, root, "issues"), latest)
     return issues.issue_drafts(latest, linked)
 
 
@@ -88,35 +90,42 @@ def blocker_series(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.blocker_series(read_table(spark, root, "blocker_snapshots"))
 
 
-def _cards(spark: SparkSession, root: str) -> DataFrame:
+def _cards(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
     rc = window_results(spark, root)
-    c = commits(spark, root)
     return report.test_cards(
-        ranking.rank_tests(rc), history.commit_timeline(rc, c), durations.duration_percentiles(rc),
-        owner_ops.labeled_flaky(results(spark, root)), window_test_owners(spark, root),
-        history.failure_links(rc), history.latest_failures(rc, latest_alert_time(spark, root)))
+        ranking.rank_from_weights(ranking.recency_weights_from_cells(cells)),
+        history.timeline_from_cells(cells, commits(spark, root)),
+        durations.duration_percentiles(rc, tests=cells.select("test_name").distinct()),
+        window_test_labels(spark, root), history.link_counts_from_cells(cells),
+        history.latest_failures(rc, latest_alert_time(spark, root)))
 
 
 def test_cards(spark: SparkSession, root: str) -> DataFrame:
-    """One nested card per ranked test."""
-    return _cards(spark, root)
+    """One nested card per ranked test. The per-(test, commit) cells are
+    written once and feed the ranking, timeline and link counts."""
+    return _cards(spark, root, window_cells(spark, root, "test_cards"))
 
 
 def test_health_table(spark: SparkSession, root: str) -> DataFrame:
     """One flat health row per ranked test."""
     rc = window_results(spark, root)
+    cells = window_cells(spark, root, "test_health_table")
+    ranked = ranking.rank_from_weights(ranking.recency_weights_from_cells(cells))
     return report.test_health_table(
-        ranking.rank_tests(rc), rc, durations.duration_percentiles(rc), window_test_owners(spark, root),
-        owner_ops.labeled_flaky(results(spark, root)),
-        issues.link_issues(read_table(spark, root, "issues"), results(spark, root)))
+        ranked, history.failure_rates_from_cells(cells),
+        durations.duration_percentiles(rc, tests=ranked.select("test_name")),
+        window_test_labels(spark, root),
+        issues.link_issues(read_table(spark, root, "issues"), ranked))
 
 
 def owner_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per owner: tests owned, ranked and alerting, and pass rates."""
     rc = window_results(spark, root)
+    cells = window_cells(spark, root, "owner_health_summary")
     return report.owner_health_summary(
-        window_test_owners(spark, root), ranking.rank_tests(rc), alerts.failing_alerts(rc),
-        rates.owner_pass_rates(rc))
+        window_test_owners(spark, root),
+        ranking.rank_from_weights(ranking.recency_weights_from_cells(cells)),
+        alerts.failing_alerts_from_cells(cells), rates.owner_pass_rates(rc))
 
 
 def build_report(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +133,7 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
     fresh folder and returned as written."""
     rc = window_results(spark, root)
     records = report.build_report(
-        _cards(spark, root), rates.headline_stats(rc),
+        _cards(spark, root, window_cells(spark, root, "build_report")), rates.headline_stats(rc),
         snapshots.blocker_series(read_table(spark, root, "blocker_snapshots")),
         owner_ops.all_owners(results(spark, root)), rates.owner_pass_table(rates.owner_pass_rates(rc)))
     path = tables.new_work_dir(spark, "build_report")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenboard.operators.owners import test_owners
+from greenboard.operators.history import status_counts
+from greenboard.operators.owners import test_labels, test_owners
 from greenboard.operators.window import normalized, results_in_window
 from greenboard.sources.commits import DEFAULT_LAST_N, index_commits
-from greenboard.sources.tables import read_table
+from greenboard.sources.tables import materialize, read_table
 
 
 def results(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +30,15 @@ def window_test_owners(spark: SparkSession, root: str) -> DataFrame:
     """Per test over all of R, with null owners read as 'unknown': its
     smallest owner (the owner shown beside ranked tests)."""
     return test_owners(normalized(results(spark, root)))
+
+
+def window_test_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per test over all of R, with null owners read as 'unknown': flaky
+    label and smallest owner, in one pass."""
+    return test_labels(normalized(results(spark, root)))
+
+
+def window_cells(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+    """The per-(test, commit) status cells of RC, written once for a job
+    whose several parts read them (see `history.status_counts`)."""
+    return materialize(status_counts(window_results(spark, root)), spark, purpose)

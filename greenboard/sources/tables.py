@@ -89,3 +89,13 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
 def append_rows(df: DataFrame, table_path_: str) -> None:
     """Append `df` to the Parquet table at `table_path_` (created if absent)."""
     df.write.mode("append").parquet(table_path_)
+
+
+def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet in a fresh folder under the shared work root
+    and return it read back: later consumers scan the written table (with
+    column pruning) instead of recomputing its lineage. Used for small shared
+    intermediates that several parts of one job read."""
+    path = f"{new_work_dir(spark, purpose)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
