@@ -14,6 +14,14 @@ def _events(spark: SparkSession, root: str, build_logs_only: bool = False) -> Da
     return build_logs.valid_events(read_table(spark, root, "build_log_lines"), build_logs_only)
 
 
+def _parsed_once(spark: SparkSession, root: str, purpose: str, build_logs_only: bool = False) -> DataFrame:
+    """Valid events for a job whose several branches (summaries, tags,
+    staging) read them: the lines are parsed once and the narrow events are
+    written to the shared work folder, so no branch re-reads or re-parses
+    the raw log text."""
+    return tables.materialize(_events(spark, root, build_logs_only), spark, purpose)
+
+
 def _jobs(spark: SparkSession, root: str) -> DataFrame:
     return build_logs.read_job_metadata(read_table(spark, root, "job_metadata"))
 
@@ -78,27 +86,38 @@ def staging_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Test summaries with flaky label, owner and staging flag of their log."""
-    return log_etl.enrich_summaries(_events(spark, root))
+    return log_etl.enrich_summaries(_parsed_once(spark, root, "enrich_summaries"))
 
 
 def assemble_builds(spark: SparkSession, root: str) -> DataFrame:
     """One build record per job with its test results."""
-    return log_etl.assemble_builds(_events(spark, root, build_logs_only=True), _jobs(spark, root))
+    return log_etl.assemble_builds(_parsed_once(spark, root, "assemble_builds", build_logs_only=True),
+                                   _jobs(spark, root))
 
 
 def build_log_results(spark: SparkSession, root: str) -> DataFrame:
     """test_result rows from the build logs (not written)."""
     oversized = build_logs.oversized_keys(read_table(spark, root, "log_listing"))
-    return log_etl.build_test_results(_events(spark, root, build_logs_only=True),
+    return log_etl.build_test_results(_parsed_once(spark, root, "build_log_results", build_logs_only=True),
                                       _jobs(spark, root), oversized, test_states(spark, root))
 
 
 def etl_build_logs(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of test_result from the build logs: screens oversized
     files, quarantines lines that are not JSON, writes a new table snapshot
-    and returns it as read back."""
+    and returns it as read back.
+
+    The log lines are parsed once into a staged table of narrow events (the
+    long raw text is kept only for invalid lines); the quarantine and the
+    result rows are both read from it."""
     work = tables.new_work_dir(spark, "etl_build_logs")
-    _, rejects = build_logs.read_build_events(read_table(spark, root, "build_log_lines"))
-    rejects.write.mode("errorifexists").parquet(f"{work}/quarantine")
-    path = tables.publish_snapshot(build_log_results(spark, root), f"{work}/test_result")
+    staged = build_logs.staged_events(read_table(spark, root, "build_log_lines"))
+    staged.write.mode("errorifexists").parquet(f"{work}/events")
+    events = spark.read.schema(staged.schema).parquet(f"{work}/events")
+    events.where(~F.col("valid")).select("log_key", "line_no", "line") \
+        .write.mode("errorifexists").parquet(f"{work}/quarantine")
+    oversized = build_logs.oversized_keys(read_table(spark, root, "log_listing"))
+    rows = log_etl.build_test_results(events.where(F.col("valid")).select(*build_logs.EVENT_COLUMNS),
+                                      _jobs(spark, root), oversized, test_states(spark, root))
+    path = tables.publish_snapshot(rows, f"{work}/test_result")
     return spark.read.schema(tables.TEST_RESULT_DDL).parquet(path)

@@ -93,6 +93,14 @@ def read_build_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, rejects
 
 
+def staged_events(lines: DataFrame) -> DataFrame:
+    """Narrow parsed events of 'bazel_log.*' files for staging as a table:
+    the event columns, the `valid` flag and the raw text of invalid lines
+    only (the long raw text of valid lines is dropped)."""
+    parsed = parse_events(lines.where(is_build_log(F.col("file_name"))))
+    return parsed.select(*EVENT_COLUMNS, "valid", F.when(~F.col("valid"), F.col("line")).alias("line"))
+
+
 def valid_events(lines: DataFrame, build_logs_only: bool = False) -> DataFrame:
     """Parsed, valid events of all logs (or only 'bazel_log.*' files)."""
     if build_logs_only:
