@@ -4,9 +4,8 @@ A window with no PARTITION BY (a global `row_number`) moves every row into a
 single task, and an exact per-group percentile collects each group's values in
 one task. Both break when one test holds a large share of the rows. The helpers
 here instead sort with range partitioning (Spark samples the keys so a hot
-group is split across many partitions), number rows inside each partition with
-`monotonically_increasing_id`, and turn per-partition counts (a table with one
-row per partition, or per group and partition) into global offsets.
+group is split across many partitions) and combine per-partition facts (a
+table bounded by the partition count) into global positions.
 
 The sorted input is consumed by two branches of the same plan; Spark reuses the
 one range-partitioning exchange for both, so both see identical partitions.
@@ -44,64 +43,103 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     return ranked.drop("_part", "_mid", "_first", "_offset")
 
 
+def _rank_picker(quantiles: Sequence[float]):
+    """Per sorted partition: for every key run, the values at the ranks
+    floor(q·(n−1)) and ceil(q·(n−1)) that fall inside this partition. `_carry`
+    (rows of the key in earlier partitions) and `_n` (rows of the key in all
+    partitions) are set only for keys that span partitions; for the others
+    the run is the whole key."""
+    qs = [float(q) for q in quantiles]
+
+    def pick(batches):
+        import math
+
+        import numpy as np
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        keys = pdf["_k"].to_numpy()
+        vals = pdf["_v"].to_numpy(dtype="float64")
+        carry = pdf["_carry"].to_numpy(dtype="float64", na_value=np.nan)
+        total = pdf["_n"].to_numpy(dtype="float64", na_value=np.nan)
+        change = np.ones(len(keys), dtype=bool)
+        change[1:] = keys[1:] != keys[:-1]
+        starts = np.flatnonzero(change)
+        ends = np.append(starts[1:], len(keys))
+        out_k, out_q, out_side, out_v, out_n, out_pos = [], [], [], [], [], []
+        for s0, e0 in zip(starts, ends):
+            c = int(e0 - s0)
+            before = 0 if np.isnan(carry[s0]) else int(carry[s0])
+            n = c if np.isnan(total[s0]) else int(total[s0])
+            for i, q in enumerate(qs):
+                pos = q * (n - 1)
+                for side, r in ((0, math.floor(pos)), (1, math.ceil(pos))):
+                    if before <= r < before + c:
+                        out_k.append(keys[s0])
+                        out_q.append(i)
+                        out_side.append(side)
+                        out_v.append(vals[s0 + r - before])
+                        out_n.append(n)
+                        out_pos.append(pos)
+        if out_k:
+            yield pd.DataFrame({"_k": out_k, "_qi": out_q, "_side": out_side, "_val": out_v,
+                                "_n": out_n, "_pos": out_pos})
+
+    return pick
+
+
 def exact_percentiles(df: DataFrame, key: str, value: str,
                       quantiles: Sequence[float]) -> DataFrame:
-    """Exact percentiles of `value` per `key`, linearly interpolated between
-    the closest ranks (position q·(n−1) in sorted order), like NumPy's default.
+    """Exact percentiles of `value` per string `key`, linearly interpolated
+    between the closest ranks (position q·(n−1) in sorted order), like
+    NumPy's default.
 
     Returns one row per key that has non-null values: key, n, and one column
     `q_<i>` per requested quantile (in the order given).
 
-    No group is ever gathered in one task: rows are range-sorted by
-    (key, value), ranks come from per-(key, partition) counts, and only the at
-    most 2·len(quantiles) rows per key that sit at the needed ranks are picked
-    back out of the sorted data with an equi-join on the row id."""
-    rows = df.select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v")) \
-        .where(F.col("_v").isNotNull())
-    ordered = rows.orderBy("_k", "_v")
-    tagged = ordered.select(
-        "_k", "_v",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    seg = tagged.groupBy("_k", "_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    # A key spans at most all partitions, so these windows see bounded groups.
+    One shuffle, and no group is ever gathered in one task: rows are
+    range-sorted by (key, value) (Spark samples the bounds, so a hot key is
+    split over many partitions). A key that lies inside one partition is
+    finished there. Only keys that cross a partition boundary need counts
+    from other partitions; there are at most two such keys per partition, so
+    that table is bounded by the partition count and is broadcast. Each
+    partition then emits just the values at the needed ranks (at most two per
+    key and quantile, Arrow-batched pandas over the sorted rows), which a
+    small aggregate interpolates."""
+    rows = df.select(F.col(key).cast("string").alias("_k"), F.col(value).cast("double").alias("_v")) \
+        .where(F.col("_v").isNotNull() & F.col("_k").isNotNull())
+    ordered = rows.orderBy("_k", "_v").select("_k", "_v", F.spark_partition_id().alias("_part"))
+    # Both passes below read the same range exchange; Spark reuses it.
+    # Rows per (partition, key), aggregated map-side: one row per key plus
+    # one per partition boundary.
+    segments = ordered.groupBy("_part", "_k").agg(F.count(F.lit(1)).alias("_cnt"))
+    spanning = segments.groupBy("_k").agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
     by_key = Window.partitionBy("_k")
-    before = by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select(
-        "_k", "_part", "_cnt", "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+    earlier = by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Keys that span partitions: at most two segments per partition, so this
+    # table is bounded by the partition count.
+    carried = segments.join(spanning.select("_k"), "_k", "inner").select(
+        "_part", "_k",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_carry"),
         F.sum("_cnt").over(by_key).alias("_n"),
     )
-    qarr = F.array(*[F.lit(float(q)) for q in quantiles])
-    keys = seg.select("_k", "_n").dropDuplicates(["_k"])
-    targets = keys.select(
-        "_k", "_n",
-        F.posexplode(qarr).alias("_qi", "_q"),
-    ).withColumn("_pos", F.col("_q") * (F.col("_n") - 1).cast("double"))
-    targets = targets.withColumns({
-        "_lo": F.floor("_pos").cast("bigint"),
-        "_hi": F.ceil("_pos").cast("bigint"),
-    })
-    wanted = targets.select(
-        "_k", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")
-    ).dropDuplicates(["_k", "_r"])
-    located = wanted.join(seg, on="_k", how="inner").where(
-        (F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_cnt"))
-    ).select("_k", "_r", (F.col("_first") + (F.col("_r") - F.col("_offset"))).alias("_mid"))
-    picked = located.join(tagged.select("_mid", "_v"), on="_mid", how="inner") \
-        .select("_k", "_r", "_v")
-    lo = picked.select("_k", F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select("_k", F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    valued = targets.join(lo, on=["_k", "_lo"]).join(hi, on=["_k", "_hi"])
-    interp = F.when(
-        F.col("_hi") == F.col("_lo"), F.col("_vlo")
-    ).otherwise(
-        (F.col("_hi").cast("double") - F.col("_pos")) * F.col("_vlo")
-        + (F.col("_pos") - F.col("_lo").cast("double")) * F.col("_vhi")
-    )
-    valued = valued.select("_k", "_n", "_qi", interp.alias("_val"))
+    located = ordered.join(F.broadcast(carried), on=["_part", "_k"], how="left") \
+        .select("_k", "_v", "_carry", "_n")
+    picked = located.mapInPandas(
+        _rank_picker(quantiles),
+        "_k string, _qi int, _side int, _val double, _n bigint, _pos double")
+    per_q = picked.groupBy("_k", "_qi").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_val"))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_val"))).alias("_vhi"),
+        F.max("_n").alias("_n"), F.max("_pos").alias("_pos"))
+    lo, hi = F.floor("_pos"), F.ceil("_pos")
+    interp = F.when(hi == lo, F.col("_vlo")).otherwise(
+        (hi.cast("double") - F.col("_pos")) * F.col("_vlo")
+        + (F.col("_pos") - lo.cast("double")) * F.col("_vhi"))
+    valued = per_q.select("_k", "_n", "_qi", interp.alias("_val"))
     aggs = [F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(f"q_{i}")
             for i in range(len(quantiles))]
     out = valued.groupBy("_k").agg(F.max("_n").alias("n"), *aggs)
