@@ -3,9 +3,10 @@
 Commit positions move with every new commit, so the streaming state never
 stores a position or a score: it keeps FAILED counts per (test, commit) in the
 checkpointed state store (a streaming aggregation in update mode). Each
-micro-batch appends the updated counts with `batch_store`; readers take, per
-(test, commit), the count of the newest batch, and join the current bounded
-commit index at read time to evaluate both alert rules.
+micro-batch appends the updated counts with `batch_store`, partitioned by
+commit; readers take, per (test, commit), the count of the newest batch for
+the commits of the current bounded commit index only, and join that index at
+read time to evaluate both alert rules.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def start_alert_refresh(spark: SparkSession, source_dir: str, file_glob: str, st
         .groupBy("test_name", "sha").agg(F.count(F.lit(1)).alias("failed"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{store}/failure_counts", batch_id)
+        write_batch(batch, f"{store}/failure_counts", batch_id, partition_by=["sha"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(handle) \
         .option("checkpointLocation", checkpoint)
@@ -46,9 +47,13 @@ def start_alert_refresh(spark: SparkSession, source_dir: str, file_glob: str, st
     return writer.start()
 
 
-def current_failure_counts(spark: SparkSession, store: str) -> DataFrame:
-    """FAILED counts per (test, commit) as of the newest batch."""
-    rows = read_batches(spark, f"{store}/failure_counts", COUNTS_DDL)
+def current_failure_counts(spark: SparkSession, store: str,
+                           commits: list[str] | None = None) -> DataFrame:
+    """FAILED counts per (test, commit) as of the newest batch. The store is
+    partitioned by commit; with `commits` (the shas of the current commit
+    index, a list bounded by its size) only their partitions are read."""
+    where = F.col("sha").isin(commits) if commits is not None else None
+    rows = read_batches(spark, f"{store}/failure_counts", COUNTS_DDL, where)
     newest = rows.groupBy("test_name", "sha").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, on=["test_name", "sha", "batch_id"], how="left_semi") \
         .select("test_name", "sha", "failed")
