@@ -48,45 +48,57 @@ def _rank_picker(quantiles: Sequence[float]):
     floor(q·(n−1)) and ceil(q·(n−1)) that fall inside this partition. `_carry`
     (rows of the key in earlier partitions) and `_n` (rows of the key in all
     partitions) are set only for keys that span partitions; for the others
-    the run is the whole key."""
+    the run is the whole key.
+
+    Batches are streamed: only the values of the current key run are held
+    (as a float array), so memory stays at one batch plus one run."""
     qs = [float(q) for q in quantiles]
 
-    def pick(batches):
+    def finish(key, values, carry, total, out):
         import math
 
+        c = len(values)
+        before = 0 if carry != carry else int(carry)
+        n = c if total != total else int(total)
+        for i, q in enumerate(qs):
+            pos = q * (n - 1)
+            for side, r in ((0, math.floor(pos)), (1, math.ceil(pos))):
+                if before <= r < before + c:
+                    out.append((key, i, side, float(values[r - before]), n, pos))
+
+    def pick(batches):
         import numpy as np
         import pandas as pd
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        keys = pdf["_k"].to_numpy()
-        vals = pdf["_v"].to_numpy(dtype="float64")
-        carry = pdf["_carry"].to_numpy(dtype="float64", na_value=np.nan)
-        total = pdf["_n"].to_numpy(dtype="float64", na_value=np.nan)
-        change = np.ones(len(keys), dtype=bool)
-        change[1:] = keys[1:] != keys[:-1]
-        starts = np.flatnonzero(change)
-        ends = np.append(starts[1:], len(keys))
-        out_k, out_q, out_side, out_v, out_n, out_pos = [], [], [], [], [], []
-        for s0, e0 in zip(starts, ends):
-            c = int(e0 - s0)
-            before = 0 if np.isnan(carry[s0]) else int(carry[s0])
-            n = c if np.isnan(total[s0]) else int(total[s0])
-            for i, q in enumerate(qs):
-                pos = q * (n - 1)
-                for side, r in ((0, math.floor(pos)), (1, math.ceil(pos))):
-                    if before <= r < before + c:
-                        out_k.append(keys[s0])
-                        out_q.append(i)
-                        out_side.append(side)
-                        out_v.append(vals[s0 + r - before])
-                        out_n.append(n)
-                        out_pos.append(pos)
-        if out_k:
-            yield pd.DataFrame({"_k": out_k, "_qi": out_q, "_side": out_side, "_val": out_v,
-                                "_n": out_n, "_pos": out_pos})
+        cols = ["_k", "_qi", "_side", "_val", "_n", "_pos"]
+        run_key, run_chunks, run_carry, run_total = None, [], float("nan"), float("nan")
+        for b in batches:
+            if not len(b):
+                continue
+            keys = b["_k"].to_numpy()
+            vals = b["_v"].to_numpy(dtype="float64")
+            carry = b["_carry"].to_numpy(dtype="float64", na_value=np.nan)
+            total = b["_n"].to_numpy(dtype="float64", na_value=np.nan)
+            change = np.ones(len(keys), dtype=bool)
+            change[1:] = keys[1:] != keys[:-1]
+            starts = np.flatnonzero(change)
+            ends = np.append(starts[1:], len(keys))
+            out: list[tuple] = []
+            for s0, e0 in zip(starts, ends):
+                if run_key is not None and keys[s0] == run_key:
+                    run_chunks.append(vals[s0:e0])
+                    continue
+                if run_key is not None:
+                    finish(run_key, np.concatenate(run_chunks), run_carry, run_total, out)
+                run_key, run_chunks = keys[s0], [vals[s0:e0]]
+                run_carry, run_total = carry[s0], total[s0]
+            if out:
+                yield pd.DataFrame(out, columns=cols)
+        if run_key is not None:
+            out = []
+            finish(run_key, np.concatenate(run_chunks), run_carry, run_total, out)
+            if out:
+                yield pd.DataFrame(out, columns=cols)
 
     return pick
 

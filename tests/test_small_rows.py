@@ -45,6 +45,26 @@ def test_exact_percentiles_match_numpy_with_hot_key_ties_and_singletons(spark):
             assert out[k][f"q_{i}"] == pytest.approx(float(np.percentile(vs, q * 100)), rel=1e-12, abs=1e-12)
 
 
+def test_exact_percentiles_with_key_runs_crossing_arrow_batches(spark):
+    rng = random.Random(11)
+    rows = [("hot", rng.random()) for _ in range(2000)]
+    rows += [(f"k{k:03d}", rng.random()) for k in range(120) for _ in range(rng.randint(1, 40))]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        out = {r["k"]: r for r in exact_percentiles(df, "k", "v", [0.25, 0.5, 0.99]).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    by_key: dict[str, list[float]] = {}
+    for k, v in rows:
+        by_key.setdefault(k, []).append(v)
+    assert set(out) == set(by_key)
+    for k, vs in by_key.items():
+        for i, q in enumerate([0.25, 0.5, 0.99]):
+            assert out[k][f"q_{i}"] == pytest.approx(float(np.percentile(vs, q * 100)), rel=1e-12, abs=1e-12)
+
+
 def test_rank_rows_numbers_a_total_order_across_partitions(spark):
     rows = [(f"t{i:04d}", float(i % 17)) for i in range(1000)]
     df = spark.createDataFrame(rows, "name string, score double").repartition(9)
