@@ -91,7 +91,7 @@ def ingest_release_results(spark: SparkSession, root: str) -> DataFrame:
 def union_results(spark: SparkSession, root: str) -> DataFrame:
     """Combine log, release and job rows into a new test_result snapshot."""
     combined = ci_jobs.union_results(results(spark, root), _docs(spark, root))
-    path = tables.publish_snapshot(combined, tables.new_work_dir(spark, "union_results"))
+    path = tables.publish_snapshot(tables.clustered_results(combined), tables.new_work_dir(spark, "union_results"))
     return spark.read.schema(tables.TEST_RESULT_DDL).parquet(path)
 
 

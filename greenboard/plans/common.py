@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenboard.operators.history import status_counts
 from greenboard.operators.owners import test_labels, test_owners
@@ -21,9 +22,22 @@ def commits(spark: SparkSession, root: str, last_n: int = DEFAULT_LAST_N) -> Dat
     return index_commits(read_table(spark, root, "commit_feed"), last_n)
 
 
+def indexed_shas(index: DataFrame) -> list[str]:
+    """The shas of the commit index: at most `last_n` values, by construction."""
+    return [r["sha"] for r in index.select("sha").collect()]
+
+
+def window_source(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
+    """R restricted to the commits of `index`: the short sha list becomes an
+    IN filter pushed into the Parquet scan, so row groups of other commits
+    can be skipped (the table writers cluster rows by sha)."""
+    return results(spark, root).where(F.col("sha").isin(indexed_shas(index)))
+
+
 def window_results(spark: SparkSession, root: str) -> DataFrame:
     """RC with the reading rules applied (null owner 'unknown', null staging false)."""
-    return normalized(results_in_window(results(spark, root), commits(spark, root)))
+    index = commits(spark, root)
+    return normalized(results_in_window(window_source(spark, root, index), index))
 
 
 def window_test_owners(spark: SparkSession, root: str) -> DataFrame:

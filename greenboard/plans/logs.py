@@ -119,5 +119,5 @@ def etl_build_logs(spark: SparkSession, root: str) -> DataFrame:
     oversized = build_logs.oversized_keys(read_table(spark, root, "log_listing"))
     rows = log_etl.build_test_results(events.where(F.col("valid")).select(*build_logs.EVENT_COLUMNS),
                                       _jobs(spark, root), oversized, test_states(spark, root))
-    path = tables.publish_snapshot(rows, f"{work}/test_result")
+    path = tables.publish_snapshot(tables.clustered_results(rows), f"{work}/test_result")
     return spark.read.schema(tables.TEST_RESULT_DDL).parquet(path)

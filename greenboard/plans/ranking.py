@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenboard.operators import ranking
 from greenboard.operators.window import results_in_window as _results_in_window
-from greenboard.plans.common import commits, results, window_results
+from greenboard.plans.common import commits, window_results, window_source
 
 
 def results_in_window(spark: SparkSession, root: str) -> DataFrame:
     """Every result of an indexed commit with idx, commit time and message."""
-    return _results_in_window(results(spark, root), commits(spark, root))
+    index = commits(spark, root)
+    return _results_in_window(window_source(spark, root, index), index)
 
 
 def recency_weights(spark: SparkSession, root: str) -> DataFrame:

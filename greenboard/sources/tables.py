@@ -76,6 +76,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/greenboard/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def clustered_results(results: DataFrame) -> DataFrame:
+    """test_result rows sorted by (sha, test_name) within each write task, so
+    each Parquet row group covers few commits: readers that filter on the
+    commits of the window skip the other row groups by their min/max
+    statistics. A local sort per task; no shuffle."""
+    return results.sortWithinPartitions("sha", "test_name")
+
+
 def publish_snapshot(df: DataFrame, table_root: str) -> str:
     """Full refresh: write `df` as a new immutable snapshot of the table at
     `table_root` and return the snapshot folder. Earlier snapshots are left
