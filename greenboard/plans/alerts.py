@@ -90,8 +90,7 @@ def blocker_series(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.blocker_series(read_table(spark, root, "blocker_snapshots"))
 
 
-def _cards(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
-    rc = window_results(spark, root)
+def _cards(spark: SparkSession, root: str, rc: DataFrame, cells: DataFrame) -> DataFrame:
     return report.test_cards(
         ranking.rank_from_weights(ranking.recency_weights_from_cells(cells)),
         history.timeline_from_cells(cells, commits(spark, root)),
@@ -103,13 +102,14 @@ def _cards(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
 def test_cards(spark: SparkSession, root: str) -> DataFrame:
     """One nested card per ranked test. The per-(test, commit) cells are
     written once and feed the ranking, timeline and link counts."""
-    return _cards(spark, root, window_cells(spark, root, "test_cards"))
+    rc = window_results(spark, root)
+    return _cards(spark, root, rc, window_cells(spark, rc, "test_cards"))
 
 
 def test_health_table(spark: SparkSession, root: str) -> DataFrame:
     """One flat health row per ranked test."""
     rc = window_results(spark, root)
-    cells = window_cells(spark, root, "test_health_table")
+    cells = window_cells(spark, rc, "test_health_table")
     ranked = ranking.rank_from_weights(ranking.recency_weights_from_cells(cells))
     return report.test_health_table(
         ranked, history.failure_rates_from_cells(cells),
@@ -121,7 +121,7 @@ def test_health_table(spark: SparkSession, root: str) -> DataFrame:
 def owner_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per owner: tests owned, ranked and alerting, and pass rates."""
     rc = window_results(spark, root)
-    cells = window_cells(spark, root, "owner_health_summary")
+    cells = window_cells(spark, rc, "owner_health_summary")
     return report.owner_health_summary(
         window_test_owners(spark, root),
         ranking.rank_from_weights(ranking.recency_weights_from_cells(cells)),
@@ -133,7 +133,7 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
     fresh folder and returned as written."""
     rc = window_results(spark, root)
     records = report.build_report(
-        _cards(spark, root, window_cells(spark, root, "build_report")), rates.headline_stats(rc),
+        _cards(spark, root, rc, window_cells(spark, rc, "build_report")), rates.headline_stats(rc),
         snapshots.blocker_series(read_table(spark, root, "blocker_snapshots")),
         owner_ops.all_owners(results(spark, root)), rates.owner_pass_table(rates.owner_pass_rates(rc)))
     path = tables.new_work_dir(spark, "build_report")

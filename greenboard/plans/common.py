@@ -52,7 +52,7 @@ def window_test_labels(spark: SparkSession, root: str) -> DataFrame:
     return test_labels(normalized(results(spark, root)))
 
 
-def window_cells(spark: SparkSession, root: str, purpose: str) -> DataFrame:
-    """The per-(test, commit) status cells of RC, written once for a job
+def window_cells(spark: SparkSession, rc: DataFrame, purpose: str) -> DataFrame:
+    """The per-(test, commit) status cells of `rc`, written once for a job
     whose several parts read them (see `history.status_counts`)."""
-    return materialize(status_counts(window_results(spark, root)), spark, purpose)
+    return materialize(status_counts(rc), spark, purpose)
