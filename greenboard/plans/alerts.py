@@ -91,11 +91,14 @@ def blocker_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cards(spark: SparkSession, root: str, rc: DataFrame, cells: DataFrame) -> DataFrame:
+    ranked = ranking.rank_from_weights(ranking.recency_weights_from_cells(cells))
+    # Cards exist for ranked tests only: their timelines are built from the
+    # cells of those tests (the cells table is small; RC is not filtered).
+    ranked_cells = cells.join(ranked.select("test_name"), "test_name", "left_semi")
     return report.test_cards(
-        ranking.rank_from_weights(ranking.recency_weights_from_cells(cells)),
-        history.timeline_from_cells(cells, commits(spark, root)),
-        durations.duration_percentiles(rc, tests=cells.select("test_name").distinct()),
-        window_test_labels(spark, root), history.link_counts_from_cells(cells),
+        ranked, history.timeline_from_cells(ranked_cells, commits(spark, root)),
+        durations.duration_percentiles(rc, tests=ranked.select("test_name")),
+        window_test_labels(spark, root), history.link_counts_from_cells(ranked_cells),
         history.latest_failures(rc, latest_alert_time(spark, root)))
 
 
