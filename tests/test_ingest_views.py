@@ -224,3 +224,12 @@ def test_alert_refresh_equals_batch_alerts_after_restart(spark, scale):
     expected += [("flaky",) + tuple(r) for r in flaky_alerts(rc).select(
         "test_name", "failed_count", "most_recent_failure").collect()]
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_stores_read_empty_before_any_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert log_ingest.read_ingested_results(spark, work).count() == 0
+    assert log_ingest.read_ingested_results(spark, work).columns == [
+        "test_name", "status", "build_env", "os", "job_url", "job_id", "sha", "test_duration_s",
+        "is_labeled_flaky", "owner", "is_staging_test"]
+    assert alert_refresh.current_failure_counts(spark, work, ["0" * 40]).count() == 0
