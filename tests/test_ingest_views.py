@@ -189,6 +189,7 @@ def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale):
     _land(parts[:2], src, "lines", 0)
     log_ingest.start_log_ingest(spark, src, "*.parquet", store, ckpt, jobs, oversized, states,
                                 max_files_per_trigger=1).awaitTermination()
+    log_ingest.compact_ingested_results(spark, store)
     _land(parts[2:], src, "lines", 2)
     log_ingest.start_log_ingest(spark, src, "*.parquet", store, ckpt, jobs, oversized, states,
                                 max_files_per_trigger=1).awaitTermination()
@@ -201,6 +202,10 @@ def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale):
     log_ingest.process_log_batch(spark, last_input, last, store, jobs, oversized, states)
     again = [tuple(r) for r in log_ingest.read_ingested_results(spark, store).collect()]
     assert_same_rows(again, expected)
+    # A compaction of the full state reads back unchanged.
+    log_ingest.compact_ingested_results(spark, store)
+    compacted = [tuple(r) for r in log_ingest.read_ingested_results(spark, store).collect()]
+    assert_same_rows(compacted, expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
