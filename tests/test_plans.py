@@ -26,3 +26,18 @@ def test_rank_tests_plan(spark, capsys):
     read_schema = scan[scan.index("ReadSchema:"):].splitlines()[0]
     # Only the columns the ranking needs are read.
     assert read_schema == "ReadSchema: struct<test_name:string,status:string,sha:string,test_duration_s:double>"
+
+
+def test_latest_failures_limits_each_test_before_the_shuffle(spark, capsys):
+    from greenboard.plans import history
+
+    plan = _plan(history.latest_failures(spark, scale_dir("sf0.001")), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_timeline_has_no_cross_join(spark, capsys):
+    from greenboard.plans import history
+
+    plan = _plan(history.commit_timeline(spark, scale_dir("sf0.001")), capsys)
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
