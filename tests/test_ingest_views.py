@@ -238,3 +238,5 @@ def test_stores_read_empty_before_any_batch(spark):
         "test_name", "status", "build_env", "os", "job_url", "job_id", "sha", "test_duration_s",
         "is_labeled_flaky", "owner", "is_staging_test"]
     assert alert_refresh.current_failure_counts(spark, work, ["0" * 40]).count() == 0
+    assert log_ingest.compact_ingested_results(spark, work) is None
+    assert log_ingest.read_ingested_results(spark, work).count() == 0
