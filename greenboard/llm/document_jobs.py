@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenboard.llm import bpe, mixing, quality, secret_scan, sharding, simhash
+from greenboard.llm import bpe, mixing, passages, quality, secret_scan, sharding, simhash
 from greenboard.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +76,10 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assigned_shards(documents(spark, folder), SHARDS) \
         .select("doc_id", (F.col("size") + ROW_OVERHEAD).alias("size"), "text_crc32", F.lit("rows").alias("law"),
                 "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes and
+    more that occur earlier: counts and a digest."""
+    return passages.without_repeats(documents(spark, folder), length=100) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
