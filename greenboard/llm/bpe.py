@@ -28,10 +28,11 @@ from tokenizers import pre_tokenizers
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Keys of the suffix tree are byte values; this one holds the token that begins there.
 END = -1
-#: Words kept with their encodings in each Python worker, and characters
-#: encoded together.
-KNOWN_WORDS = 1_000_000
-CHARS_AT_ONCE = 4_000_000
+#: Words kept with their encodings in each Python worker, pairs of tokens of
+#: which it knows whether they go together, and characters encoded at a time.
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 200_000
+CHARS_AT_ONCE = 1_000_000
 
 
 def letters_of_bytes() -> list[str]:
@@ -73,7 +74,7 @@ class ByteBPE:
             a, b = ids[left], ids[right]
             self.rank[a, b] = rank
             self.origin[ids[left + right]] = (rank, a, b)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes_of))]
         self.added = {content: self.packed[i] for content, i in added.items()}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") \
@@ -85,9 +86,10 @@ class ByteBPE:
         while either is built up. Merges happen in order of rank, equal ranks
         from left to right, so the two inner edges are taken apart latest
         merge first, and each pair that ever touched is looked up."""
-        found = self.neighbours.get((a, b))
+        pair = a * len(self.bytes_of) + b
+        found = self.neighbours.get(pair)
         if found is None:
-            if len(self.neighbours) >= 1 << 20:
+            if len(self.neighbours) >= KNOWN_PAIRS:
                 self.neighbours.clear()
             i, j, i_ends, j_ends = a, b, math.inf, math.inf
             while True:
@@ -103,7 +105,7 @@ class ByteBPE:
                     i, i_ends = i_part, i_born
                 if j_born >= i_born:
                     j, j_ends = j_part, j_born
-            self.neighbours[a, b] = found
+            self.neighbours[pair] = found
         return found
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
@@ -181,15 +183,15 @@ def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def _in_parts(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in order, in lists of about CHARS_AT_ONCE characters."""
-    part, chars = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        chars += len(part[-1])
-        if chars >= CHARS_AT_ONCE:
+def _in_parts(values: pa.Array, size: int) -> Iterator[list]:
+    """Values in order, in lists that are about `size` long when joined; null becomes None."""
+    part, held = [], 0
+    for value in values:
+        part.append(value.as_py())
+        held += len(part[-1] or "")
+        if held >= size:
             yield part
-            part, chars = [], 0
+            part, held = [], 0
     yield part
 
 
@@ -199,7 +201,8 @@ def encode_text(text: Column, tokenizer: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _loaded(tokenizer.value)
-        return pa.array([ids for part in _in_parts(texts) for ids in bpe.encode(part)], pa.binary())
+        return pa.concat_arrays([pa.array(bpe.encode([t or "" for t in part]), pa.binary())
+                                 for part in _in_parts(texts, CHARS_AT_ONCE)])
 
     return encode(text)
 
@@ -209,7 +212,8 @@ def decode_ids(ids: Column, tokenizer: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
         bpe = _loaded(tokenizer.value)
-        return pa.array([bpe.decode(p.as_py() or b"") for p in packed], pa.string())
+        return pa.concat_arrays([pa.array([bpe.decode(ids or b"") for ids in part], pa.string())
+                                 for part in _in_parts(packed, CHARS_AT_ONCE)])
 
     return decode(ids)
 
