@@ -45,7 +45,7 @@ SIZE = len(TOLERANCE)
 PAIRS = list(combinations_with_replacement(range(SIZE), 2))
 #: Squared distances: the chi-square median for five statistics, and the limit.
 #: Clean texts have longer tails than a normal distribution, so it is set wide.
-TYPICAL, LIMIT = 4.351, 60.0
+TYPICAL, LIMIT = 4.351, 70.0
 #: Share of rows that make up the bulk; rows of a group that are needed for a
 #: verdict; rows in a chunk; starts in a chunk; steps over a whole group.
 BULK, MIN_ROWS, CHUNK_ROWS, STARTS, STEPS = 0.5, 150, 1000, 20, 2
@@ -159,29 +159,35 @@ def tightest_half(vectors: np.ndarray, seed: int = 0) -> tuple[float, np.ndarray
 
 def bulk_of_groups(vectors: DataFrame) -> DataFrame:
     """in_group, mean, precision (row by row) and scale of each group's bulk.
-    `vectors` has in_group, v, n_chunks and id, which deals
-    the rows into chunks."""
+    `vectors` has in_group, v, n_chunks and id, which deals the rows into
+    chunks. Joins are by chunk too, so that a large group is spread out."""
     spark = vectors.sparkSession
+    vectors = vectors.withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("n_chunks")))
 
     def of_chunk(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.stack(rows["v"].to_numpy())
         order = np.lexsort(values.T)  # the starts don't depend on the order of arrival
         log_det, mean, covariance = tightest_half(values[order])
-        return pd.DataFrame({"in_group": rows["in_group"].iloc[:1], "log_det": log_det, "mean": [mean.tolist()],
+        return pd.DataFrame({"in_group": rows["in_group"].iloc[:1], "n_chunks": rows["n_chunks"].iloc[:1],
+                             "log_det": log_det, "mean": [mean.tolist()],
                              "precision": [np.linalg.inv(covariance).ravel().tolist()]})
 
-    chunk = F.pmod(F.xxhash64("id"), F.col("n_chunks"))
-    starts = vectors.withColumn("chunk", chunk).groupBy("in_group", "chunk") \
-        .applyInPandas(of_chunk, "in_group string, log_det double, mean array<double>, precision array<double>")
-    bulk = starts.groupBy("in_group").agg(F.min(F.struct("log_det", "mean", "precision")).alias("b")) \
-        .select("in_group", "b.mean", "b.precision")
+    starts = vectors.groupBy("in_group", "chunk").applyInPandas(
+        of_chunk, "in_group string, n_chunks long, log_det double, mean array<double>, precision array<double>")
+    bulk = starts.groupBy("in_group", "n_chunks").agg(F.min(F.struct("log_det", "mean", "precision")).alias("b")) \
+        .select("in_group", "n_chunks", "b.mean", "b.precision")
     for _ in range(STEPS):
         bulk = concentrated(vectors, materialize(bulk, spark, "bulk"))
     bulk = materialize(bulk, spark, "bulk")
-    spread = vectors.join(bulk, "in_group") \
+    spread = vectors.join(by_chunk(bulk), ["in_group", "chunk"]) \
         .groupBy("in_group").agg(F.percentile_approx(_distance(), 0.5).alias("median"))
     return materialize(bulk.join(spread, "in_group").withColumn("scale", F.greatest(F.col("median") / TYPICAL, F.lit(1.0)))
-                       .drop("median"), spark, "bulk")
+                       .drop("median", "n_chunks"), spark, "bulk")
+
+
+def by_chunk(groups: DataFrame) -> DataFrame:
+    """A row of `groups` for each of its chunks."""
+    return groups.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))).drop("n_chunks")
 
 
 def squared_distance(v: Column, mean: Column, precision: Column) -> Column:
@@ -197,9 +203,9 @@ def _distance() -> Column:
 def concentrated(vectors: DataFrame, bulk: DataFrame) -> DataFrame:
     """One concentration step over whole groups: the mean and precision of the
     share BULK of rows that is nearest to the given ones."""
-    near = vectors.join(bulk, "in_group").select("in_group", "v", _distance().alias("d"))
-    edge = near.groupBy("in_group").agg(F.percentile_approx("d", BULK).alias("edge"))
-    sums = near.join(edge, "in_group").where("d <= edge").groupBy("in_group").agg(
+    near = vectors.join(by_chunk(bulk), ["in_group", "chunk"]).select("in_group", "n_chunks", "chunk", "v", _distance().alias("d"))
+    edge = near.groupBy("in_group", "n_chunks").agg(F.percentile_approx("d", BULK).alias("edge"))
+    sums = near.join(by_chunk(edge), ["in_group", "chunk"]).where("d <= edge").groupBy("in_group", "n_chunks").agg(
         F.array(*[F.avg(F.col("v")[i]) for i in range(SIZE)]).alias("mean"),
         F.array(*[F.avg(F.col("v")[i] * F.col("v")[j]) for i, j in PAIRS]).alias("products"))
 
@@ -214,4 +220,4 @@ def concentrated(vectors: DataFrame, bulk: DataFrame) -> DataFrame:
             out.append(np.linalg.inv(covariance).ravel().tolist())
         return pa.array(out, pa.list_(pa.float64()))
 
-    return sums.select("in_group", "mean", precision("mean", "products").alias("precision"))
+    return sums.select("in_group", "n_chunks", "mean", precision("mean", "products").alias("precision"))
