@@ -110,7 +110,7 @@ def mixed(docs: DataFrame, weights: list[int], total_share: float, most_repeats:
         .when(F.col("pass") == F.col("passes"), F.greatest(F.least(end, "rest") - start, F.lit(0).cast("long"))) \
         .otherwise(0).cast("long")
     begun = [F.min(F.when((F.col("pass") == p) & (F.col("words") > 0), F.col("position"))) for p in range(most_repeats)]
-    taken = pieces.join(slots(sources), ["number", "block"], "left").withColumn("words", words).groupBy(*kept) \
+    taken = pieces.join(slots(sources).hint("merge"), ["number", "block"], "left").withColumn("words", words).groupBy(*kept) \
         .agg(F.sum("words").alias("taken"), F.array_compact(F.array(*begun)).alias("positions"))
     empty = placed.where("size = 0").select(*kept, F.lit(0).cast("long").alias("taken"),
                                             F.array().cast("array<long>").alias("positions"))

@@ -32,11 +32,15 @@ def with_running_total(rows: DataFrame, group: str, part: str, order: list[str],
     """`rows` with `before`: the sum of `value` over the rows of the same
     `group` that come earlier by (`part`, *order). Parts are totalled first,
     so only the rows of one part are put in order by one task. `group` and
-    `part` may not be null."""
+    `part` may not be null.
+
+    The totals grow with the rows, but the planner may take them for small when
+    the rows were generated. So their join is a merge join, whose order and
+    partitioning the window then shares."""
     earlier_parts = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("long")
     offsets = rows.groupBy(group, part).agg(F.sum(value).alias("in_part")) \
         .select(group, part, F.coalesce(F.sum("in_part").over(earlier_parts), zero).alias("offset"))
-    return rows.join(offsets, [group, part]) \
+    return rows.join(offsets.hint("merge"), [group, part]) \
         .withColumn("before", F.col("offset") + F.coalesce(F.sum(value).over(earlier_rows), zero)).drop("offset")

@@ -186,8 +186,9 @@ def bulk_of_groups(vectors: DataFrame) -> DataFrame:
 
 
 def by_chunk(groups: DataFrame) -> DataFrame:
-    """A row of `groups` for each of its chunks."""
-    return groups.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))).drop("n_chunks")
+    """A row of `groups` for each of its chunks, to be joined by merging: their
+    number grows with the data."""
+    return groups.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))).drop("n_chunks").hint("merge")
 
 
 def squared_distance(v: Column, mean: Column, precision: Column) -> Column:
