@@ -6,7 +6,8 @@ starts earlier: in a document with a smaller id, or before in the same one.
 Equal strings have to meet. Each window of `length` bytes is filed under the
 smallest hash of the short grams in it, so equal windows are filed together.
 Neighbouring windows mostly share that gram and travel as one stretch of text,
-and only stretches whose gram occurs again travel at all.
+and only stretches whose gram occurs again travel at all. Of equal texts only
+the first is searched; in the others, every window has occurred before.
 
 Where the stretches meet, their distinct texts form a block with a suffix
 array. Its intervals (the suffixes that begin with the same string) are
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenboard.llm.batches import whole_groups
+from greenboard.sources.tables import materialize
 
 GRAM = 20
 #: Rows that a task reads before it starts a block, and the bytes of a block.
@@ -167,6 +169,14 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[last]], axis=1)
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """Of `rows` (id, text, row) those whose text a smaller id has: row and n_bytes."""
+    texts = rows.select("row", F.struct(F.coalesce("id", F.lit(int(LAST))).alias("id"), "row").alias("place"),
+                        F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
+    first = texts.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return texts.join(first, "digest").where("place > first").select("row", "n_bytes").distinct()
+
+
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, n_bytes, n_removed, n_spans (runs of
     removed bytes) and `kept` (binary), the bytes that stay, joined.
@@ -188,7 +198,9 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (gram, row, start, windows, twice))),
                                                  ["gram", "row", "start", "windows", "twice"])
 
-    found = rows.select("row", "text").mapInArrow(find, "gram long, row long, start long, windows long, twice boolean")
+    copies = materialize(later_copies(rows), docs.sparkSession, "equal_texts")
+    searched = rows.join(copies, "row", "left_anti").select("row", "text")
+    found = searched.mapInArrow(find, "gram long, row long, start long, windows long, twice boolean")
     seen = F.count("*").over(Window.partitionBy("gram"))
     again = found.withColumn("seen", seen).where("seen > 1 or twice").groupBy("row") \
         .agg(F.collect_list(F.struct("gram", "start", "windows")).alias("stretches"))
@@ -217,6 +229,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         .mapInArrow(cut, "gram long, row long, doc long, start long, text binary")
     spans = texts.repartition("gram").sortWithinPartitions("gram") \
         .mapInArrow(compare, "row long, start long, end long") \
+        .union(copies.where(F.col("n_bytes") >= length).select("row", F.lit(0).cast("long"), "n_bytes")) \
         .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
