@@ -26,10 +26,11 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: name, operator, and a quoted or bare value on the same line.
+#: name, operator, and a quoted or bare value on the same line. A bare word
+#: that is itself assigned to is no value.
 ASSIGNMENT = re.compile(
     r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,79})["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""")
+    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?![\w.$-]+[ \t]*[:=]\s)(?P<bare>[^\s"',;(){}\[\]]+))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: How sensitive a part of a name makes it, from 0 to 1. "key" alone names
