@@ -1,8 +1,8 @@
 """Alerts: tests failing now, tests failing repeatedly, and nightly images
 that did not build, gated to working hours and rendered as messages.
 
-The commit index is bounded (last_n rows), so the as-of lookup of the settled
-commit joins each alert run against a broadcast copy of it. Expected image
+The commit index is bounded (last_n rows), so each alert run looks up its
+settled commit in one array of it. Expected image
 tags are a fixed product of small literal lists, exploded per row rather than
 cross-joined.
 """
@@ -18,7 +18,6 @@ from greenboard.functions.timeutil import (
     PACIFIC, in_working_hours as working_hours, local_wall_clock, wall_clock_as_utc,
 )
 from greenboard.operators.ordering import rank_rows
-from greenboard.sources.commits import DEFAULT_LAST_N, MAX_BROADCAST_COMMITS
 
 FAILING_WINDOW = 6          # idx <= 5
 FAILING_MIN = 3
@@ -88,23 +87,19 @@ def in_working_hours(runs: DataFrame, zone: str = PACIFIC) -> DataFrame:
         "run_id", "as_of", local_wall_clock(F.col("as_of"), zone).alias("local_time"))
 
 
-def settled_commit(runs: DataFrame, commits: DataFrame, age_hours: int = SETTLE_HOURS,
-                   index_size: int = DEFAULT_LAST_N) -> DataFrame:
+def settled_commit(runs: DataFrame, commits: DataFrame, age_hours: int = SETTLE_HOURS) -> DataFrame:
     """Per alert run: the indexed commit of lowest idx whose author time is
     strictly before as_of − age (not necessarily the latest by time).
 
-    This is a range (as-of) join, so it needs the commit index on every task:
-    C holds at most `index_size` rows, which must be within
-    MAX_BROADCAST_COMMITS."""
-    if index_size > MAX_BROADCAST_COMMITS:
-        raise ValueError(f"commit index of {index_size} rows is over the broadcast bound "
-                         f"{MAX_BROADCAST_COMMITS}")
-    c = commits.select("idx", "sha", "unix_time")
+    The index is short, so it becomes one array in order of idx, in which each
+    run looks up its commit."""
+    index = commits.agg(F.array_sort(F.collect_list(F.struct("idx", "sha", "unix_time")))).scalar()
     cutoff = F.unix_micros(F.col("as_of")) - F.lit(age_hours * 3600 * 1_000_000)
-    pairs = runs.select("run_id", "as_of").join(
-        F.broadcast(c), F.col("unix_time") * F.lit(1_000_000) < cutoff, "inner")
-    best = pairs.groupBy("run_id", "as_of").agg(F.min(F.struct("idx", "sha", "unix_time")).alias("c"))
-    return best.select("run_id", "as_of", F.col("c.sha").alias("sha"), F.col("c.unix_time").alias("unix_time"))
+    settled = F.filter("index", lambda c: c["unix_time"] * 1_000_000 < F.col("cutoff"))
+    found = runs.select("run_id", "as_of", cutoff.alias("cutoff"), index.alias("index")) \
+        .select("run_id", "as_of", F.get(settled, F.lit(0)).alias("c"))
+    return found.where("c is not null") \
+        .select("run_id", "as_of", F.col("c.sha").alias("sha"), F.col("c.unix_time").alias("unix_time"))
 
 
 def _expected_tags() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from greenboard.functions.status import FAILED, FLAKY, PASSED
 from greenboard.functions.text import RELEASE_MARKER, sha_short
-from greenboard.sources.commits import DEFAULT_LAST_N, commit_join_side
+from greenboard.sources.commits import DEFAULT_LAST_N
 
 NOT_RUN, PASS, FLAKY_VERDICT, FAILED_VERDICT = "not_run", "pass", "flaky", "failed"
 
@@ -57,7 +57,7 @@ def _grid(cells: DataFrame, commits: DataFrame, last_n: int) -> DataFrame:
     tests = cells.select("test_name").distinct()
     cells = tests.select("test_name", F.explode(F.sequence(F.lit(0), F.lit(last_n - 1))).alias("idx"))
     c = commits.select("idx", "message", "url", "avatar_url")
-    return cells.join(commit_join_side(c, last_n), on="idx", how="inner")
+    return cells.join(c, on="idx", how="inner")
 
 
 def timeline_from_cells(cells: DataFrame, commits: DataFrame,

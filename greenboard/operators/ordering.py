@@ -3,12 +3,9 @@
 A window with no PARTITION BY (a global `row_number`) moves every row into a
 single task, and an exact per-group percentile collects each group's values in
 one task. Both break when one test holds a large share of the rows. The helpers
-here instead sort with range partitioning (Spark samples the keys so a hot
-group is split across many partitions) and combine per-partition facts (a
-table bounded by the partition count) into global positions.
-
-The sorted input is consumed by two branches of the same plan; Spark reuses the
-one range-partitioning exchange for both, so both see identical partitions.
+here write the rows (or their counts) once, total them by part, and number the
+rows of each part from its total. Rows and totals are read from the same
+written table, so they always agree.
 """
 
 from __future__ import annotations
@@ -18,89 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenboard.sources.tables import materialize
+
+#: `monotonically_increasing_id` holds the partition above these bits and the
+#: row's place in it below.
+PLACE_BITS = 33
 
-def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Add `rank_col` = 1-based position of each row in `order`.
 
-    `order` must be a total order (its keys unique per row), which makes the
-    numbering deterministic when a task is retried. The output stays sorted."""
-    ordered = df.orderBy(*order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    per_part = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Add `rank_col` = 1-based position of each row in `order`, a total order
+    of the rows. The result is sorted by it."""
+    ordered = df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("_mid"))
+    tagged = materialize(ordered, df.sparkSession, "ranked") \
+        .withColumn("_part", F.shiftright("_mid", PLACE_BITS))
     # One row per partition: bounded by the shuffle partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    ranked = tagged.join(F.broadcast(offsets), on="_part", how="inner")
-    ranked = ranked.withColumn(
-        rank_col, (F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint"))
-    return ranked.drop("_part", "_mid", "_first", "_offset")
-
-
-def _rank_picker(quantiles: Sequence[float]):
-    """Per sorted partition: for every key run, the values at the ranks
-    floor(q·(n−1)) and ceil(q·(n−1)) that fall inside this partition. `_carry`
-    (rows of the key in earlier partitions) and `_n` (rows of the key in all
-    partitions) are set only for keys that span partitions; for the others
-    the run is the whole key.
-
-    Batches are streamed: only the values of the current key run are held
-    (as a float array), so memory stays at one batch plus one run."""
-    qs = [float(q) for q in quantiles]
-
-    def finish(key, values, carry, total, out):
-        import math
-
-        c = len(values)
-        before = 0 if carry != carry else int(carry)
-        n = c if total != total else int(total)
-        for i, q in enumerate(qs):
-            pos = q * (n - 1)
-            for side, r in ((0, math.floor(pos)), (1, math.ceil(pos))):
-                if before <= r < before + c:
-                    out.append((key, i, side, float(values[r - before]), n, pos))
-
-    def pick(batches):
-        import numpy as np
-        import pandas as pd
-
-        cols = ["_k", "_qi", "_side", "_val", "_n", "_pos"]
-        run_key, run_chunks, run_carry, run_total = None, [], float("nan"), float("nan")
-        for b in batches:
-            if not len(b):
-                continue
-            keys = b["_k"].to_numpy()
-            vals = b["_v"].to_numpy(dtype="float64")
-            carry = b["_carry"].to_numpy(dtype="float64", na_value=np.nan)
-            total = b["_n"].to_numpy(dtype="float64", na_value=np.nan)
-            change = np.ones(len(keys), dtype=bool)
-            change[1:] = keys[1:] != keys[:-1]
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], len(keys))
-            out: list[tuple] = []
-            for s0, e0 in zip(starts, ends):
-                if run_key is not None and keys[s0] == run_key:
-                    run_chunks.append(vals[s0:e0])
-                    continue
-                if run_key is not None:
-                    finish(run_key, np.concatenate(run_chunks), run_carry, run_total, out)
-                run_key, run_chunks = keys[s0], [vals[s0:e0]]
-                run_carry, run_total = carry[s0], total[s0]
-            if out:
-                yield pd.DataFrame(out, columns=cols)
-        if run_key is not None:
-            out = []
-            finish(run_key, np.concatenate(run_chunks), run_carry, run_total, out)
-            if out:
-                yield pd.DataFrame(out, columns=cols)
-
-    return pick
+    offsets = tagged.groupBy("_part").agg(F.count("*").alias("_rows")) \
+        .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_mid").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return tagged.join(offsets, "_part").withColumn(rank_col, F.col("_offset") + place + 1) \
+        .select(*df.columns, rank_col).orderBy(rank_col)
 
 
 def exact_percentiles(df: DataFrame, key: str, value: str,
@@ -112,47 +46,30 @@ def exact_percentiles(df: DataFrame, key: str, value: str,
     Returns one row per key that has non-null values: key, n, and one column
     `q_<i>` per requested quantile (in the order given).
 
-    One shuffle, and no group is ever gathered in one task: rows are
-    range-sorted by (key, value) (Spark samples the bounds, so a hot key is
-    split over many partitions). A key that lies inside one partition is
-    finished there. Only keys that cross a partition boundary need counts
-    from other partitions; there are at most two such keys per partition, so
-    that table is bounded by the partition count and is broadcast. Each
-    partition then emits just the values at the needed ranks (at most two per
-    key and quantile, Arrow-batched pandas over the sorted rows), which a
-    small aggregate interpolates."""
+    Equal values of a key are counted first, so ties collapse before the
+    shuffle. The distinct values are put in order one unit of value at a time,
+    so no task gathers a key with a long history."""
     rows = df.select(F.col(key).cast("string").alias("_k"), F.col(value).cast("double").alias("_v")) \
         .where(F.col("_v").isNotNull() & F.col("_k").isNotNull())
-    ordered = rows.orderBy("_k", "_v").select("_k", "_v", F.spark_partition_id().alias("_part"))
-    # Both passes below read the same range exchange; Spark reuses it.
-    # Rows per (partition, key), aggregated map-side: one row per key plus
-    # one per partition boundary.
-    segments = ordered.groupBy("_part", "_k").agg(F.count(F.lit(1)).alias("_cnt"))
-    spanning = segments.groupBy("_k").agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
+    counted = materialize(rows.groupBy("_k", "_v").agg(F.count("*").alias("_rows")), df.sparkSession, "value_counts") \
+        .withColumn("_part", F.when(F.isnan("_v"), F.lit(float("inf"))).otherwise(F.floor("_v").cast("double")))
     by_key = Window.partitionBy("_k")
-    earlier = by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # Keys that span partitions: at most two segments per partition, so this
-    # table is bounded by the partition count.
-    carried = segments.join(spanning.select("_k"), "_k", "inner").select(
-        "_part", "_k",
-        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_carry"),
-        F.sum("_cnt").over(by_key).alias("_n"),
-    )
-    located = ordered.join(F.broadcast(carried), on=["_part", "_k"], how="left") \
-        .select("_k", "_v", "_carry", "_n")
-    picked = located.mapInPandas(
-        _rank_picker(quantiles),
-        "_k string, _qi int, _side int, _val double, _n bigint, _pos double")
-    per_q = picked.groupBy("_k", "_qi").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_val"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_val"))).alias("_vhi"),
-        F.max("_n").alias("_n"), F.max("_pos").alias("_pos"))
-    lo, hi = F.floor("_pos"), F.ceil("_pos")
-    interp = F.when(hi == lo, F.col("_vlo")).otherwise(
-        (hi.cast("double") - F.col("_pos")) * F.col("_vlo")
-        + (F.col("_pos") - lo.cast("double")) * F.col("_vhi"))
-    valued = per_q.select("_k", "_n", "_qi", interp.alias("_val"))
-    aggs = [F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(f"q_{i}")
-            for i in range(len(quantiles))]
-    out = valued.groupBy("_k").agg(F.max("_n").alias("n"), *aggs)
-    return out.withColumnRenamed("_k", key)
+    earlier_parts = by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy("_k", "_part").agg(F.sum("_rows").alias("_in_part")).select(
+        "_k", "_part", F.sum("_in_part").over(by_key).alias("_n"),
+        F.coalesce(F.sum("_in_part").over(earlier_parts), F.lit(0)).alias("_offset"))
+    earlier_values = Window.partitionBy("_k", "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.join(parts, ["_k", "_part"]) \
+        .withColumn("_before", F.col("_offset") + F.coalesce(F.sum("_rows").over(earlier_values), F.lit(0)))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows")), F.col("_v")))
+
+    spots = [F.lit(float(q)) * (F.col("_n") - 1) for q in quantiles]
+    found = placed.groupBy("_k").agg(F.max("_n").alias("_n"), *[
+        column for i, spot in enumerate(spots)
+        for column in (at(F.floor(spot)).alias(f"_lo{i}"), at(F.ceil(spot)).alias(f"_hi{i}"))])
+    between = [F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+        (F.ceil(spot) - spot) * F.col(f"_lo{i}") + (spot - F.floor(spot)) * F.col(f"_hi{i}"))
+        for i, spot in enumerate(spots)]
+    return found.select(F.col("_k").alias(key), F.col("_n").alias("n"), *[b.alias(f"q_{i}") for i, b in enumerate(between)])

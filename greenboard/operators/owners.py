@@ -15,14 +15,16 @@ def labeled_flaky(results: DataFrame) -> DataFrame:
 
 
 def test_owners(results: DataFrame) -> DataFrame:
-    """Per test: the smallest non-null owner by code point (may be 'unknown')."""
-    return results.groupBy("test_name").agg(F.min("owner").alias("owner"))
+    """Per test: the smallest non-null owner by code point (may be 'unknown').
+
+    The smallest text needs a sort, so only distinct pairs get there."""
+    return results.select("test_name", "owner").distinct().groupBy("test_name").agg(F.min("owner").alias("owner"))
 
 
 def test_labels(results: DataFrame) -> DataFrame:
     """Per test, in one pass over the fact table: `labeled_flaky` and the
     `test_owners` owner of the rows as given."""
-    return results.groupBy("test_name").agg(
+    return results.select("test_name", "owner", "is_labeled_flaky").distinct().groupBy("test_name").agg(
         F.bool_or("is_labeled_flaky").alias("is_labeled_flaky"), F.min("owner").alias("owner"))
 
 
@@ -43,7 +45,7 @@ def backfill_owners(results: DataFrame) -> DataFrame:
     Only tests that change are joined back; the per-test table is one row per
     such test, and AQE turns the join into a broadcast when it is small or
     splits the partition of a hot test when it is not."""
-    per_test = results.groupBy("test_name").agg(
+    per_test = results.select("test_name", "owner").distinct().groupBy("test_name").agg(
         F.count_distinct("owner").alias("_n_owners"),
         F.min(F.when(~is_unknown_owner(F.col("owner")), F.col("owner"))).alias("_real_owner"),
     )

@@ -2,9 +2,8 @@
 and the nested export of all report sections.
 
 Per-test pieces are separate aggregates keyed by test name and joined on it.
-Nested arrays are only built over bounded groups: a card's status timeline
-holds one entry per indexed commit (at most last_n) and its link preview the
-newest ten failures; the full link list stays the flat failure_links table.
+A card's status timeline holds one entry per indexed commit, and its links one
+per failed or flaky run in the window. In the export each link is a record.
 The export writes one JSON line per report record, partitioned by section,
 so no single document is assembled for the whole report.
 """
@@ -16,26 +15,34 @@ from pyspark.sql import functions as F
 
 
 def test_cards(ranked: DataFrame, timeline: DataFrame, percentiles: DataFrame,
-               labels: DataFrame, link_counts: DataFrame, latest: DataFrame) -> DataFrame:
+               labels: DataFrame, link_counts: DataFrame) -> DataFrame:
     """One nested card per ranked test: status timeline in commit order,
-    run-time stats [p0, p50, p90], flaky label and owner (`labels`), link
-    count (`link_counts`: test_name, n_links) and the newest failure links."""
+    run-time stats [p0, p50, p90], flaky label and owner (`labels`) and link
+    count (`link_counts`: test_name, n_links)."""
     bar = timeline.groupBy("test_name").agg(F.array_sort(F.collect_list(F.struct(
         F.col("idx"), F.col("num_failed"), F.col("num_flaky"), F.col("num_passed"),
         F.col("message"), F.col("avatar_url").alias("author_avatar"),
         F.col("url").alias("commit_url")))).alias("status_segment_bar"))
-    preview = latest.groupBy("test_name").agg(F.array_sort(F.collect_list(F.struct(
-        "n", "idx", "sha", "job_url", "build_env", "os", "status", "days_ago"))).alias("latest_links"))
     cards = ranked.select("rank", "test_name", "score") \
         .join(bar, "test_name", "left") \
         .join(percentiles, "test_name", "left") \
         .join(labels.select("test_name", "is_labeled_flaky", "owner"), "test_name", "left") \
-        .join(link_counts, "test_name", "left") \
-        .join(preview, "test_name", "left")
+        .join(link_counts, "test_name", "left")
     return cards.select(
         "rank", F.col("test_name").alias("name"), "score", "status_segment_bar",
         F.array("p0", "p50", "p90").alias("build_time_stats"), "is_labeled_flaky", "owner",
-        F.coalesce(F.col("n_links"), F.lit(0)).alias("n_links"), "latest_links")
+        F.coalesce(F.col("n_links"), F.lit(0)).alias("n_links"))
+
+
+LINK_FIELDS = ("idx", "sha_short", "commit_time", "commit_message", "job_url", "build_env", "os", "status")
+
+
+def with_links(cards: DataFrame, links: DataFrame) -> DataFrame:
+    """`cards` with every failed and flaky run of their tests (`links`, from
+    `failure_links`), newest commit first."""
+    listed = links.groupBy(F.col("test_name").alias("name")) \
+        .agg(F.array_sort(F.collect_list(F.struct(*LINK_FIELDS))).alias("failure_links"))
+    return cards.join(listed, "name", "left").select(*cards.columns, "failure_links")
 
 
 def test_health_table(ranked: DataFrame, rates: DataFrame, percentiles: DataFrame,
@@ -66,16 +73,20 @@ def owner_health_summary(owners: DataFrame, ranked: DataFrame, failing: DataFram
     return out.select("owner", "n_tests", "n_ranked", "n_failing", "rate", "strict_rate")
 
 
-def build_report(cards: DataFrame, stats: DataFrame, series: DataFrame, owners: DataFrame,
-                 table: DataFrame) -> DataFrame:
+def build_report(cards: DataFrame, links: DataFrame, stats: DataFrame, series: DataFrame,
+                 owners: DataFrame, table: DataFrame) -> DataFrame:
     """All report sections as records: section, key, JSON payload.
 
-    Sections: 'card' (one per ranked test), 'stat' (headline figures),
+    Sections: 'card' (one per ranked test), 'failure_link' (one per failed or
+    flaky run of those tests, by test name), 'stat' (headline figures),
     'weekly_green_metric' (blocker series), 'test_owner' (owner list) and
     'table_stat' (one row per pass-rate key with its owner → cell map)."""
     opts = {"ignoreNullFields": "false"}
     card_rows = cards.select(F.lit("card").alias("section"), F.col("name").alias("key"),
                              F.to_json(F.struct("*"), opts).alias("payload"))
+    link_rows = links.join(cards.select(F.col("name").alias("test_name")), "test_name", "left_semi") \
+        .select(F.lit("failure_link").alias("section"), F.col("test_name").alias("key"),
+                F.to_json(F.struct(*LINK_FIELDS), opts).alias("payload"))
     stat_rows = stats.select(F.lit("stat").alias("section"), F.col("key"),
                              F.to_json(F.struct("key", "unit", "value", "desired_value", "goal_met"),
                                        opts).alias("payload"))
@@ -87,7 +98,7 @@ def build_report(cards: DataFrame, stats: DataFrame, series: DataFrame, owners:
     table_rows = table.groupBy("key").agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("owner", "cell"))), opts).alias("payload")) \
         .select(F.lit("table_stat").alias("section"), "key", "payload")
-    return card_rows.unionByName(stat_rows).unionByName(series_rows).unionByName(owner_rows) \
+    return card_rows.unionByName(link_rows).unionByName(stat_rows).unionByName(series_rows).unionByName(owner_rows) \
         .unionByName(table_rows)
 
 

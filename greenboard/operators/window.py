@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenboard.functions.text import owner_or_unknown
-from greenboard.sources.commits import DEFAULT_LAST_N, commit_join_side
 from greenboard.sources.tables import TEST_RESULT_COLUMNS
 
 
 def results_in_window(results: DataFrame, commits: DataFrame,
-                      last_n: int | None = None, index_size: int = DEFAULT_LAST_N) -> DataFrame:
+                      last_n: int | None = None) -> DataFrame:
     """Attach commit position and details to every result of an indexed commit.
 
     Inner equi-join on sha: results of commits outside the index vanish.
-    The commit index holds at most `index_size` rows (the `last_n` it was
-    built with, 80 by default), so it is broadcast and the result table is
-    never shuffled for this join (see `commit_join_side` for the bound).
+    The commit index is short (80 rows by default), so the planner ships it
+    to every task and never shuffles the result table for this join.
     With `last_n`, only rows with idx < last_n are kept.
     All result columns are passed through as given (nulls included)."""
     c = commits.select("sha", "idx", "unix_time", "message")
     if last_n is not None:
         c = c.where(F.col("idx") < F.lit(last_n))
-    bound = index_size if last_n is None else min(last_n, index_size)
-    joined = results.join(commit_join_side(c, bound), on="sha", how="inner")
+    joined = results.join(c, on="sha", how="inner")
     return joined.select(*TEST_RESULT_COLUMNS, "idx", "unix_time", "message")
 
 

@@ -98,15 +98,14 @@ def _cards(spark: SparkSession, root: str, rc: DataFrame, cells: DataFrame) -> D
     return report.test_cards(
         ranked, history.timeline_from_cells(ranked_cells, commits(spark, root)),
         durations.duration_percentiles(rc, tests=ranked.select("test_name")),
-        window_test_labels(spark, root), history.link_counts_from_cells(ranked_cells),
-        history.latest_failures(rc, latest_alert_time(spark, root)))
+        window_test_labels(spark, root), history.link_counts_from_cells(ranked_cells))
 
 
 def test_cards(spark: SparkSession, root: str) -> DataFrame:
     """One nested card per ranked test. The per-(test, commit) cells are
     written once and feed the ranking, timeline and link counts."""
     rc = window_results(spark, root)
-    return _cards(spark, root, rc, window_cells(spark, rc, "test_cards"))
+    return report.with_links(_cards(spark, root, rc, window_cells(spark, rc, "test_cards")), history.failure_links(rc))
 
 
 def test_health_table(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +135,7 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
     fresh folder and returned as written."""
     rc = window_results(spark, root)
     records = report.build_report(
-        _cards(spark, root, rc, window_cells(spark, rc, "build_report")), rates.headline_stats(rc),
+        _cards(spark, root, rc, window_cells(spark, rc, "build_report")), history.failure_links(rc), rates.headline_stats(rc),
         snapshots.blocker_series(read_table(spark, root, "blocker_snapshots")),
         owner_ops.all_owners(results(spark, root)), rates.owner_pass_table(rates.owner_pass_rates(rc)))
     path = tables.new_work_dir(spark, "build_report")

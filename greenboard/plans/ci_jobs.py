@@ -76,8 +76,10 @@ def commit_completion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_results(spark: SparkSession, root: str) -> DataFrame:
-    """One release test record per job with result and config."""
-    rows, _ = ci_jobs.release_results(_docs(spark, root))
+    """One release test record per job with result and config. Results without
+    a config are kept in a rejects table beside the job's output."""
+    rows, rejects = ci_jobs.release_results(_docs(spark, root))
+    rejects.write.mode("errorifexists").parquet(f"{tables.new_work_dir(spark, 'release_results')}/rejects")
     return rows
 
 

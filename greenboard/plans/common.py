@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenboard.functions.text import owner_or_unknown
 from greenboard.operators.history import status_counts
 from greenboard.operators.owners import test_labels, test_owners
 from greenboard.operators.window import normalized, results_in_window
@@ -28,10 +31,13 @@ def indexed_shas(index: DataFrame) -> list[str]:
 
 
 def window_source(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
-    """R restricted to the commits of `index`: the short sha list becomes an
-    IN filter pushed into the Parquet scan, so row groups of other commits
-    can be skipped (the table writers cluster rows by sha)."""
-    return results(spark, root).where(F.col("sha").isin(indexed_shas(index)))
+    """R restricted to the commits of `index`, by a filter that is pushed into
+    the Parquet scan. The table writers sort rows by sha, so row groups of other
+    commits are skipped. Parquet tests a long IN list by its smallest and
+    largest value only, which spans nearly every row group; equalities joined
+    by OR are tested one by one."""
+    of_index = [F.col("sha") == sha for sha in indexed_shas(index)]
+    return results(spark, root).where(reduce(Column.__or__, of_index, F.lit(False)))
 
 
 def window_results(spark: SparkSession, root: str) -> DataFrame:
@@ -41,15 +47,14 @@ def window_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_test_owners(spark: SparkSession, root: str) -> DataFrame:
-    """Per test over all of R, with null owners read as 'unknown': its
-    smallest owner (the owner shown beside ranked tests)."""
-    return test_owners(normalized(results(spark, root)))
+    """Per test over all of R its smallest owner, 'unknown' if it has none
+    (the owner shown beside ranked tests)."""
+    return test_owners(results(spark, root)).withColumn("owner", owner_or_unknown(F.col("owner")))
 
 
 def window_test_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Per test over all of R, with null owners read as 'unknown': flaky
-    label and smallest owner, in one pass."""
-    return test_labels(normalized(results(spark, root)))
+    """Per test over all of R: flaky label and smallest owner, 'unknown' if it has none."""
+    return test_labels(results(spark, root)).withColumn("owner", owner_or_unknown(F.col("owner")))
 
 
 def window_cells(spark: SparkSession, rc: DataFrame, purpose: str) -> DataFrame:

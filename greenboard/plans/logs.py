@@ -47,9 +47,15 @@ def load_commit_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_build_events(spark: SparkSession, root: str) -> DataFrame:
-    """Typed events of all build-log lines with their provenance."""
-    events, _ = build_logs.read_build_events(read_table(spark, root, "build_log_lines"))
-    return events.select("log_key", "line_no", "target_label", "summary_label", "has_configuration",
+    """Typed events of all build-log lines with their provenance. Lines that
+    are not JSON are kept in a rejects table beside the job's output."""
+    work = tables.new_work_dir(spark, "read_build_events")
+    staged = build_logs.staged_events(read_table(spark, root, "build_log_lines"))
+    staged.write.mode("errorifexists").parquet(f"{work}/events")
+    events = spark.read.schema(staged.schema).parquet(f"{work}/events")
+    events.where(~F.col("valid")).select("log_key", "line_no", "line") \
+        .write.mode("errorifexists").parquet(f"{work}/rejects")
+    return events.where(F.col("valid")).select("log_key", "line_no", "target_label", "summary_label", "has_configuration",
                          "target_kind", "tags", "make_variables", "overall_status", "duration_ms")
 
 
@@ -59,8 +65,10 @@ def read_job_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listed log files with size and whether to fetch them."""
-    files, _ = build_logs.screen_log_files(read_table(spark, root, "log_listing"))
+    """Listed log files with size and whether to fetch them. Malformed listing
+    lines are kept in a rejects table beside the job's output."""
+    files, rejects = build_logs.screen_log_files(read_table(spark, root, "log_listing"))
+    rejects.write.mode("errorifexists").parquet(f"{tables.new_work_dir(spark, 'screen_log_files')}/rejects")
     return files
 
 

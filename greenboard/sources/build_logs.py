@@ -37,7 +37,6 @@ EVENT_SCHEMA = T.StructType([
         T.StructField("overallStatus", T.StringType()),
         T.StructField("totalRunDurationMillis", T.StringType()),
     ])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 EVENT_COLUMNS = [
@@ -51,17 +50,20 @@ def log_key(sha: Column, job_id: Column, file_name: Column) -> Column:
     return F.concat_ws("/", sha, job_id, file_name)
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """Every log line with its parsed event fields and a `valid` flag.
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value. Parsers stop at the end of the
+    first value and ignore what follows, so the text has to fill two places
+    that nothing else fits in: the only item of a list, and a field's value."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_field = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & as_field, F.lit(False))
+
 
-    A line is valid when it is JSON. The declared schema parses well-formed
-    events directly; only lines the schema rejects are re-checked for plain
-    JSON validity, so the common path parses each line once."""
-    ev = F.from_json(F.col("line"), EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+def parse_events(lines: DataFrame) -> DataFrame:
+    """Every log line with its parsed event fields and a `valid` flag: the
+    line is exactly one JSON value."""
+    ev = F.from_json(F.col("line"), EVENT_SCHEMA)
     parsed = lines.select("sha", "job_id", "file_name", "line_no", "line", ev.alias("e"))
-    valid = F.when(F.col("line").isNull(), F.lit(False)) \
-        .when(F.col("e._corrupt_record").isNull(), F.lit(True)) \
-        .otherwise(F.expr("try_parse_json(line)").isNotNull())
     return parsed.select(
         log_key(F.col("sha"), F.col("job_id"), F.col("file_name")).alias("log_key"),
         "sha", "job_id", "file_name", "line_no",
@@ -75,7 +77,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         F.col("e.configuration.makeVariable").alias("make_variables"),
         F.col("e.testSummary.overallStatus").alias("overall_status"),
         F.col("e.testSummary.totalRunDurationMillis").alias("duration_ms"),
-        valid.alias("valid"),
+        is_one_json_value(F.col("line")).alias("valid"),
         "line",
     )
 
@@ -130,7 +132,7 @@ def screen_log_files(listing: DataFrame, blocked: list[str] | None = None,
     lines not giving exactly two fields are rejected. Folder keys (ending
     '/') give no row. `keep` is false for files over `max_bytes` and for
     files of commits in the `blocked` list."""
-    fields = F.split(F.trim(F.substring(F.col("line"), LISTING_PREFIX_CHARS + 1, 1 << 30)), r"\s+")
+    fields = F.split(F.trim(F.substring(F.col("line"), LISTING_PREFIX_CHARS + 1, 1 << 30), F.lit(" \t\r\n\f\v")), r"\s+")
     parts = listing.select("line", fields.alias("f"))
     two = F.size("f") == 2
     size = F.col("f")[0].try_cast("bigint")

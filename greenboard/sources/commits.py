@@ -3,8 +3,8 @@
 The feed lists commits newest first by `pos`. The commit index `C` keeps the
 `last_n` entries of lowest `pos` and numbers them `idx` = 0, 1, ... in feed
 order (not author-date order). Every look-back window in the analytics counts
-commits by `idx`, not time. `C` is bounded by `last_n`, which is what makes
-broadcasting it safe at any data size.
+commits by `idx`, not time. `C` is bounded by `last_n`, which the planner sees
+in its plan, so it ships a small index to every task.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ from greenboard.functions.timeutil import iso_to_epoch_seconds
 
 DEFAULT_LAST_N = 80
 
-# Largest commit index (in rows) that is shipped whole to every task as the
-# build side of a join. Above it, joins against C are left to the planner,
-# which shuffles both sides.
-MAX_BROADCAST_COMMITS = 100_000
-
 
 def parse_commits(feed: DataFrame) -> DataFrame:
     """Typed commit records from feed entries: epoch author time, first line
@@ -56,10 +51,3 @@ def index_commits(feed: DataFrame, last_n: int = DEFAULT_LAST_N) -> DataFrame:
         F.col("author_avatar_url").alias("avatar_url"),
     )
 
-
-def commit_join_side(commits: DataFrame, max_rows: int = DEFAULT_LAST_N) -> DataFrame:
-    """C as the build side of a join. `max_rows` is the bound on its rows
-    (the `last_n` it was indexed with): within MAX_BROADCAST_COMMITS it is
-    broadcast, so the large side is never shuffled for the join; beyond it,
-    the join is left to the planner (a shuffle join)."""
-    return F.broadcast(commits) if max_rows <= MAX_BROADCAST_COMMITS else commits

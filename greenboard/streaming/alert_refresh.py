@@ -19,7 +19,6 @@ from greenboard.functions.status import FAILED
 from greenboard.operators.alerts import (
     FAILING_MIN, FAILING_WINDOW, FLAKY_MIN, FLAKY_RECENT, FLAKY_WINDOW,
 )
-from greenboard.sources.commits import DEFAULT_LAST_N, commit_join_side
 from greenboard.sources.tables import TEST_RESULT_DDL
 from greenboard.streaming.batch_store import read_batches, write_batch
 
@@ -59,12 +58,11 @@ def current_failure_counts(spark: SparkSession, store: str,
         .select("test_name", "sha", "failed")
 
 
-def alerts_from_counts(counts: DataFrame, commits: DataFrame,
-                       index_size: int = DEFAULT_LAST_N) -> DataFrame:
+def alerts_from_counts(counts: DataFrame, commits: DataFrame) -> DataFrame:
     """Failing and flaky alert rows from per-(test, commit) FAILED counts and
-    the current commit index (at most `index_size` rows, broadcast)."""
+    the current commit index."""
     c = commits.select("sha", "idx")
-    positioned = counts.join(commit_join_side(c, index_size), on="sha", how="inner")
+    positioned = counts.join(c, on="sha", how="inner")
 
     def rule(kind: str, window: int):
         rows = positioned.where(F.col("idx") < window)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck_views, scale_dir
+from table_checks import assert_same_rows, duck_views, scale_dir
 from greenboard.operators import reference_sql
 from greenboard.plans import ci_jobs, logs
 from greenboard.plans.common import commits

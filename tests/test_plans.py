@@ -4,7 +4,7 @@ and a partial (map-side) aggregate before the shuffle."""
 
 from __future__ import annotations
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from greenboard.plans import ranking
 
 

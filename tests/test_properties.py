@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from greenboard.operators import durations, history, ranking
 from greenboard.operators.window import normalized, results_in_window
 from greenboard.sources.commits import DEFAULT_LAST_N, index_commits

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import Row
 
-from conftest import check_against_sql, scale_dir
+from table_checks import check_against_sql, scale_dir
 from greenboard.operators import reference_sql
 from greenboard.operators.ranking import priority_scores, rank_tests, recency_weights
 from greenboard.operators.window import normalized, results_in_window
