@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenboard.functions.status import FAILED
-from greenboard.functions.text import sha_short
+from greenboard.functions.text import is_unknown_owner, owner_or_unknown, sha_short
 from greenboard.functions.timeutil import (
     PACIFIC, in_working_hours as working_hours, local_wall_clock, wall_clock_as_utc,
 )
@@ -192,3 +192,27 @@ def flaky_test_digest(flaky: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "test_name", "failed_count",
                          F.col("most_recent_failure").cast("int").alias("most_recent_failure"),
                          line.alias("line"))
+
+
+def owner_alert_digest(failing: DataFrame, flaky: DataFrame, results: DataFrame) -> DataFrame:
+    """Per owner of a failing or flaky alert test: the names of its tests in
+    each alert set, most failures first, and a message to send to that team. A
+    test belongs to the smallest of its known owners, else to 'unknown'."""
+    found = failing.select("test_name", "failed_count", F.lit("failing").alias("kind")) \
+        .unionByName(flaky.select("test_name", "failed_count", F.lit("flaky").alias("kind")))
+    owners = results.where(F.col("owner").isNotNull() & ~is_unknown_owner(F.col("owner"))) \
+        .select("test_name", "owner").distinct().groupBy("test_name").agg(F.min("owner").alias("owner"))
+    owned = found.join(owners, "test_name", "left").withColumn("owner", owner_or_unknown(F.col("owner")))
+    per_owner = owned.groupBy("owner").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct(
+            (-F.col("failed_count")).alias("order"), "test_name")))).alias(kind) for kind in ("failing", "flaky")])
+
+    def block(title: str, kind: str) -> Column:
+        lines = F.transform(kind, lambda t: F.format_string("- `%s` failed %d times", t["test_name"], -t["order"]))
+        return F.when(F.size(kind) > 0, F.concat(F.lit(title), F.array_join(lines, "\n")))
+
+    text = F.concat_ws("\n\n", block(f"Failing in the latest {FAILING_WINDOW} commits:\n", "failing"),
+                       block(f"Flaky over the last {FLAKY_WINDOW} commits:\n", "flaky"))
+    return per_owner.select(
+        "owner", F.size("failing").cast("bigint").alias("n_failing"), F.size("flaky").cast("bigint").alias("n_flaky"),
+        F.col("failing.test_name").alias("failing"), F.col("flaky.test_name").alias("flaky"), text.alias("text"))

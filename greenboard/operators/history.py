@@ -189,3 +189,18 @@ def slowest_tests(rc: DataFrame, k: int = 20, window: int = 21, name_chars: int
         F.row_number().over(w).cast("int").alias("rank"),
         F.substring(F.col("test_name"), 1, name_chars).alias("name"),
         "owner", F.round(F.col("mean"), 2).alias("duration_s"))
+
+
+def flip_counts_from_cells(cells: DataFrame) -> DataFrame:
+    """Per test, how often its verdict changes between the indexed commits
+    where it ran, read from older to newer: any change, pass to failed and
+    failed to pass. `cells` comes from `status_counts`; a test has at most one
+    per indexed commit."""
+    older = Window.partitionBy("test_name").orderBy(F.desc("idx"))
+    v = cells.select("test_name", "idx", verdict(F.col("num_failed"), F.col("num_flaky")).alias("v")) \
+        .withColumn("before", F.lag("v").over(older))
+    return v.groupBy("test_name").agg(
+        F.count("*").alias("ran"),
+        F.count_if(F.col("before") != F.col("v")).alias("n_changes"),
+        F.count_if((F.col("before") == PASS) & (F.col("v") == FAILED_VERDICT)).alias("n_broke"),
+        F.count_if((F.col("before") == FAILED_VERDICT) & (F.col("v") == PASS)).alias("n_fixed"))

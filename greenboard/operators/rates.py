@@ -160,3 +160,15 @@ def low_pass_test_count(rc: DataFrame, threshold: float = LOW_PASS_RATIO) -> Dat
     per_test = rc.groupBy("test_name").agg(
         (F.lit(1.0) - F.count_if(_is_failed()).cast("double") / F.count(F.lit(1)).cast("double")).alias("ratio"))
     return per_test.agg(F.count_if(F.col("ratio") < F.lit(threshold)).alias("n"))
+
+
+def green_rate_series(rc: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per indexed commit whether it is green and strictly green: the series
+    behind the headline rates. Null where no result counts."""
+    health = commit_health(rc)
+
+    def green(rows: str, failed: str) -> Column:
+        return F.when(F.col(rows) > 0, F.col(failed) == 0)
+
+    return commits.select("idx", "sha").join(health, "sha", "left").select(
+        "idx", "sha", green("rows", "failed").alias("green"), green("strict_rows", "strict_failed").alias("strict_green"))

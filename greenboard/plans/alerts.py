@@ -142,3 +142,9 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
     report.export_report(records, path)
     return spark.read.schema("key string, payload string, section string").json(path) \
         .select("section", "key", "payload")
+
+
+def owner_alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner, one message with its failing and flaky alert tests."""
+    rc = window_results(spark, root)
+    return alerts.owner_alert_digest(alerts.failing_alerts(rc), alerts.flaky_alerts(rc), results(spark, root))

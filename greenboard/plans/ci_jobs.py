@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenboard.operators import ci_jobs, test_states
 from greenboard.plans.common import results
 from greenboard.plans.logs import _events, test_states as newest_states
-from greenboard.sources import tables
+from greenboard.sources import build_logs, tables
 from greenboard.sources.tables import read_table
 
 
@@ -110,3 +111,21 @@ def test_state_lookup(spark: SparkSession, root: str) -> DataFrame:
 def apply_flaky_states(spark: SparkSession, root: str) -> DataFrame:
     """The fact table with external flaky states applied to the label."""
     return test_states.apply_flaky_states(results(spark, root), newest_states(spark, root))
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that the ingest jobs set aside, with its source and the
+    reason, written as one table and returned as read back."""
+    def listed(rejects: DataFrame, source: str, item: Column, reason: str) -> DataFrame:
+        return rejects.select(F.lit(source).alias("source"), item.alias("item"), F.lit(reason).alias("reason"))
+
+    docs = _docs(spark, root)
+    _, lines = build_logs.read_build_events(read_table(spark, root, "build_log_lines"))
+    _, listing = build_logs.screen_log_files(read_table(spark, root, "log_listing"))
+    _, releases = ci_jobs.release_results(docs)
+    _, checks = ci_jobs.ingest_check_jobs(docs, ci_jobs.evidence_windows_shas(results(spark, root)))
+    found = listed(lines, "log_line", F.concat_ws("/", "log_key", "line_no"), "not exactly one JSON value") \
+        .unionByName(listed(listing, "listing_line", F.col("line"), "not a size and a key")) \
+        .unionByName(listed(releases, "release_result", F.col("doc_key"), "no release config")) \
+        .unionByName(listed(checks, "check_suite", F.col("commit"), "unknown conclusion"))
+    return tables.materialize(found, spark, "ingest_rejects")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenboard.operators import durations, rates
-from greenboard.plans.common import window_results
+from greenboard.plans.common import commits, window_results
 
 
 def green_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +56,8 @@ def duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def duration_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based run-time percentiles per test over recent commits."""
     return durations.duration_percentiles_approx(window_results(spark, root))
+
+
+def green_rate_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per indexed commit, whether it is green and strictly green."""
+    return rates.green_rate_series(window_results(spark, root), commits(spark, root))

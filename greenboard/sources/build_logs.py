@@ -54,7 +54,8 @@ def is_one_json_value(text: Column) -> Column:
     """Whether a text is exactly one JSON value. Parsers stop at the end of the
     first value and ignore what follows, so the text has to fill two places
     that nothing else fits in: the only item of a list, and a field's value."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    alone = F.size(items) == 1
     as_field = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     return F.coalesce(alone & as_field, F.lit(False))
 

@@ -167,3 +167,60 @@ def test_status_vocabularies_on_odd_values(spark):
     hdf = spark.createDataFrame(hosted, "r string")
     assert [r[0] for r in hdf.select(hosted_status(F.col("r"))).collect()] == \
         ["PASSED", "FAILED", "FAILED", None, None]
+
+
+def test_ranks_are_whole_when_partitions_are_merged(spark):
+    """Many small partitions, merged differently by each reader of the sorted
+    rows, also inside a union."""
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(20_000).select((F.col("id") % 97).alias("failed_count"), F.col("id").cast("string").alias("test_name"),
+                                          F.lit("x" * 50).alias("other"))
+        ranked = rank_rows(rows, [F.desc("failed_count"), F.asc("test_name")])
+        assert [r["rank"] for r in ranked.collect()] == list(range(1, 20_001))
+        assert ranked.select("rank").union(spark.range(3)).distinct().count() == 20_001
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_log_line_is_exactly_one_json_value(spark):
+    from greenboard.sources.build_logs import is_one_json_value
+
+    good = ['{"a": 1}', ' {"a": [1, {"b": null}]} ', "[]", "1", '"x"', '{"a": 1, "a": 2}']
+    bad = [None, "", "  ", "{'id': 1}", '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}',
+           '1},{"k":2', '1,"b":2', '{"a":', "1}]"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    got = {r[0]: r[1] for r in lines.select("line", is_one_json_value(F.col("line"))).collect()}
+    assert got == {x: True for x in good} | {x: False for x in bad}
+
+
+def test_half_written_batches_are_not_read(spark, tmp_path):
+    from greenboard.streaming.batch_store import read_batches, write_batch
+
+    base = str(tmp_path / "store")
+    assert read_batches(spark, base, "x long").count() == 0
+    spark.range(1).toDF("x").write.parquet(f"{base}/batch_id=1/attempt=0")  # a crash left one file of this attempt
+    write_batch(spark.range(5).toDF("x"), base, 1)
+    write_batch(spark.range(7).toDF("x"), base, 2)
+    write_batch(spark.range(7).toDF("x"), base, 2)  # a replay
+    got = read_batches(spark, base, "x long").groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 5), (2, 7)]
+
+
+def test_owner_digest_lists_each_alert_test_once(spark):
+    from greenboard.operators.alerts import owner_alert_digest
+
+    failing = spark.createDataFrame([("t1", 4), ("t2", 9), ("t3", 3)], "test_name string, failed_count long")
+    flaky = spark.createDataFrame([("t2", 12)], "test_name string, failed_count long")
+    owners = spark.createDataFrame([("t1", "b"), ("t1", None), ("t1", "Unknown"), ("t2", "b"), ("t2", "c"), ("t3", "unknown")],
+                                   "test_name string, owner string")
+    got = {r["owner"]: r for r in owner_alert_digest(failing, flaky, owners).collect()}
+    assert {o: (r["n_failing"], r["n_flaky"], r["failing"], r["flaky"]) for o, r in got.items()} == \
+        {"b": (2, 1, ["t2", "t1"], ["t2"]), "unknown": (1, 0, ["t3"], [])}
+    assert "`t2` failed 12 times" in got["b"]["text"] and "`t1` failed 4 times" in got["b"]["text"]
