@@ -37,6 +37,7 @@ EVENT_SCHEMA = T.StructType([
         T.StructField("overallStatus", T.StringType()),
         T.StructField("totalRunDurationMillis", T.StringType()),
     ])),
+    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 EVENT_COLUMNS = [
@@ -50,20 +51,27 @@ def log_key(sha: Column, job_id: Column, file_name: Column) -> Column:
     return F.concat_ws("/", sha, job_id, file_name)
 
 
-def is_one_json_value(text: Column) -> Column:
+#: Single quotes aren't JSON, but are accepted unless this says otherwise.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_one_json_value(text: Column, quotes_checked: Column | None = None) -> Column:
     """Whether a text is exactly one JSON value. Parsers stop at the end of the
     first value and ignore what follows, so the text has to fill two places
-    that nothing else fits in: the only item of a list, and a field's value."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    alone = F.size(items) == 1
+    that nothing else fits in: the only item of a list, and a field's value.
+    Its quotes are checked by one more parse, but where `quotes_checked`."""
+    as_list = F.concat(F.lit("["), text, F.lit("]"))
     as_field = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(alone & as_field, F.lit(False))
+    quotes = F.size(F.from_json(as_list, "array<string>", STRICT)) == 1
+    if quotes_checked is not None:
+        quotes = F.when(quotes_checked, F.lit(True)).otherwise(quotes)
+    return F.coalesce((F.json_array_length(as_list) == 1) & as_field & quotes, F.lit(False))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Every log line with its parsed event fields and a `valid` flag: the
     line is exactly one JSON value."""
-    ev = F.from_json(F.col("line"), EVENT_SCHEMA)
+    ev = F.from_json(F.col("line"), EVENT_SCHEMA, {**STRICT, "columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = lines.select("sha", "job_id", "file_name", "line_no", "line", ev.alias("e"))
     return parsed.select(
         log_key(F.col("sha"), F.col("job_id"), F.col("file_name")).alias("log_key"),
@@ -78,7 +86,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         F.col("e.configuration.makeVariable").alias("make_variables"),
         F.col("e.testSummary.overallStatus").alias("overall_status"),
         F.col("e.testSummary.totalRunDurationMillis").alias("duration_ms"),
-        is_one_json_value(F.col("line")).alias("valid"),
+        is_one_json_value(F.col("line"), F.col("e._corrupt_record").isNull()).alias("valid"),
         "line",
     )
 

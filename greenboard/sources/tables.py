@@ -61,11 +61,14 @@ def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session.
 
     Uses `spark.checkpoint.dir`, falling back to the context's checkpoint
-    directory and then to the SQL warehouse folder."""
+    directory. Only a local session may do without either and use its SQL
+    warehouse folder: on a cluster, that may be a folder of one machine."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
