@@ -14,6 +14,7 @@ import json
 import math
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 END = -1
 #: Words kept with their encodings in each Python worker, pairs of tokens of
 #: which it knows whether they go together, and characters encoded at a time.
-KNOWN_WORDS = 200_000
-KNOWN_PAIRS = 200_000
+KNOWN_WORDS = 700_000
+KNOWN_PAIRS = 1_000_000
 CHARS_AT_ONCE = 1_000_000
 
 
@@ -153,7 +154,9 @@ class ByteBPE:
         split = [self.words(t) for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in set().union(self.added, *split).intersection(self.known)}
+            # The words met first are the frequent ones, so they stay.
+            kept = set().union(self.added, islice(self.known, KNOWN_WORDS // 2), *split)
+            self.known = {w: ids for w, ids in self.known.items() if w in kept}
         self.known.update(self.encode_words(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
