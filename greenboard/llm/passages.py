@@ -15,6 +15,11 @@ expanded breadth first: extending all strings of one length by a byte in front
 gives the intervals of the next length, so common prefixes come up by
 increasing length, and the expansion stops at `length`. In each interval left
 then, all but the earliest window repeat something.
+
+Grams that very many documents share would make blocks that grow with the
+collection. A sample of the documents tells which they are. Their stretches are
+not put into blocks but compared by digest, first as a whole and then, those
+that differ, window by window.
 """
 
 from __future__ import annotations
@@ -23,15 +28,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenboard.llm.batches import whole_groups
 from greenboard.sources.tables import materialize
 
 GRAM = 20
-#: Rows that a task reads before it starts a block, and the bytes of a block.
-ROWS_AT_ONCE, BLOCK_BYTES = 4096, 1 << 20
+#: Rows that a task reads before it starts a block.
+ROWS_AT_ONCE = 4096
+#: One in so many documents is sampled for common grams, and a gram is common
+#: if so many stretches of the sample have it (at least 2).
+SAMPLED, COMMON = 16, 64
 MIX, SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 LAST = np.iinfo(np.int64).max
 
@@ -177,6 +186,24 @@ def later_copies(rows: DataFrame) -> DataFrame:
     return texts.join(first, "digest").where("place > first").select("row", "n_bytes").distinct()
 
 
+def repeats_of_common(stretches: DataFrame, length: int) -> DataFrame:
+    """From the stretches (row, doc, start, text) of common grams: the rows and
+    byte spans that repeat something earlier. Minima are taken before rows are
+    dealt out, and a skewed merge join can be split, so no task needs all rows
+    of a gram."""
+    def met(rows: DataFrame, text: Column) -> DataFrame:
+        rows = rows.withColumn("place", F.struct("doc", "start")).withColumn("digest", F.unhex(F.sha2(text, 256)))
+        return rows.join(rows.groupBy("digest").agg(F.min("place").alias("first")).hint("merge"), "digest")
+
+    whole = met(stretches, F.col("text"))
+    last = F.octet_length("text") - length
+    windows = whole.where("place = first").select("row", "doc", "start", "text", F.explode(F.sequence(F.lit(0), last)).alias("at")) \
+        .select("row", "doc", (F.col("start") + F.col("at")).alias("start"),
+                F.substring("text", F.col("at") + 1, F.lit(length)).alias("window"))
+    return whole.where("place > first").select("row", "start", (F.col("start") + F.octet_length("text")).alias("end")) \
+        .union(met(windows, F.col("window")).where("place > first").select("row", "start", F.col("start") + length))
+
+
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, n_bytes, n_removed, n_spans (runs of
     removed bytes) and `kept` (binary), the bytes that stay, joined.
@@ -200,10 +227,15 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
 
     copies = materialize(later_copies(rows), docs.sparkSession, "equal_texts")
     searched = rows.join(copies, "row", "left_anti").select("row", "text")
-    found = searched.mapInArrow(find, "gram long, row long, start long, windows long, twice boolean")
-    seen = F.count("*").over(Window.partitionBy("gram"))
-    again = found.withColumn("seen", seen).where("seen > 1 or twice").groupBy("row") \
-        .agg(F.collect_list(F.struct("gram", "start", "windows")).alias("stretches"))
+    kinds = "gram long, row long, start long, windows long, twice boolean"
+    common = searched.where(F.pmod("row", F.lit(SAMPLED)) == 0).mapInArrow(find, kinds) \
+        .groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).select("gram", F.lit(True).alias("common"))
+    found = searched.mapInArrow(find, kinds).join(materialize(common, docs.sparkSession, "common_grams"), "gram", "left") \
+        .withColumn("common", F.coalesce("common", F.lit(False)))
+    # Common grams do occur again, so their stretches needn't be counted together.
+    seen = F.count("*").over(Window.partitionBy("gram", F.when(F.col("common"), F.col("row"))))
+    again = found.withColumn("seen", seen).where("seen > 1 or twice or common").groupBy("row") \
+        .agg(F.collect_list(F.struct("gram", "start", "windows", "common")).alias("stretches"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,19 +248,29 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             of = np.repeat(np.arange(batch.num_rows), counts)
             contents = batch["text"].to_pylist()
             texts = [contents[i][a:b] for i, a, b in zip(of.tolist(), starts.tolist(), ends)]
+            row = batch["row"].take(pa.array(of))
+            block = pc.if_else(spans.field("common"), row, spans.field("gram"))
             yield pa.RecordBatch.from_arrays(
-                [spans.field("gram"), batch["row"].take(pa.array(of)), batch["doc"].take(pa.array(of)),
-                 spans.field("start"), pa.array(texts, pa.binary())], ["gram", "row", "doc", "start", "text"])
+                [block, row, batch["doc"].take(pa.array(of)), spans.field("start"), pa.array(texts, pa.binary()),
+                 spans.field("common")], ["block", "row", "doc", "start", "text", "common"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["gram"], ROWS_AT_ONCE):
-            row, start, end = spans_to_remove(table, length)
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(start), pa.array(end)], ["row", "start", "end"])
+        for table in whole_groups(batches, ["block"], ROWS_AT_ONCE):
+            yield from table.filter(table["common"]).select(["row", "start", "doc", "text"]) \
+                .add_column(2, "end", pa.nulls(pc.sum(table["common"]).as_py(), pa.int64())).to_batches()
+            table = table.filter(pc.invert(table["common"]))
+            if table.num_rows:
+                row, start, end = map(pa.array, spans_to_remove(table, length))
+                yield pa.RecordBatch.from_arrays([row, start, end, pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.binary())],
+                                                 ["row", "start", "end", "doc", "text"])
 
     texts = rows.join(again, "row").select("row", F.coalesce("id", F.lit(int(LAST))).alias("doc"), "text", "stretches") \
-        .mapInArrow(cut, "gram long, row long, doc long, start long, text binary")
-    spans = texts.repartition("gram").sortWithinPartitions("gram") \
-        .mapInArrow(compare, "row long, start long, end long") \
+        .mapInArrow(cut, "block long, row long, doc long, start long, text binary, common boolean")
+    compared = materialize(texts.repartition("block").sortWithinPartitions("block")
+                           .mapInArrow(compare, "row long, start long, end long, doc long, text binary"),
+                           docs.sparkSession, "compared_stretches")
+    spans = compared.where("text is null").select("row", "start", "end") \
+        .union(repeats_of_common(compared.where("text is not null"), length)) \
         .union(copies.where(F.col("n_bytes") >= length).select("row", F.lit(0).cast("long"), "n_bytes")) \
         .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
