@@ -92,9 +92,10 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     `base_failed` (too few words or too much repetition), `distance` (squared,
     from the bulk of its group) and `kept`.
 
-    Null languages and sources are groups like any other. Sources with fewer
-    than MIN_ROWS passing documents are pooled by language, then altogether;
-    if even those are too few, distance is null and the document is kept. Null
+    Null languages and sources are groups like any other. Documents of sources
+    with fewer than MIN_ROWS passing documents are compared with all of their
+    language, or if these are too few, with all of the table; if even those are
+    too few, distance is null and the document is kept. Null
     and empty texts have no words and so fail. Other columns are ignored."""
     spark = docs.sparkSession
     ratio = lambda a: F.sqrt(F.col(a) / F.col("word_chars"))
@@ -108,7 +109,8 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     groups = groups_to_compare(counted.where("v is not null"))
     keyed = counted.join(groups, counted.lang.eqNullSafe(groups.of_lang) & counted.source.eqNullSafe(groups.of_source),
                          "left").drop("of_lang", "of_source")
-    bulk = bulk_of_groups(keyed.where("v is not null and in_group is not null").select("in_group", "v", "n_chunks", "id"))
+    members = keyed.where("v is not null").select("v", "id", F.explode("member_of").alias("g")).select("g.*", "v", "id")
+    bulk = bulk_of_groups(members)
     scored = keyed.join(bulk, "in_group", "left") \
         .withColumn("distance", squared_distance(F.col("v"), F.col("mean"), F.col("precision")) / F.col("scale"))
     return scored.select(F.col("id").alias(id_col), *COUNTS, "base_failed", "distance",
@@ -117,19 +119,24 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
 
 def groups_to_compare(passing: DataFrame) -> DataFrame:
     """For each language and source (of_lang, of_source) the group that its
-    documents are compared in, and the number of chunks of that group. A few
-    bytes for each source; groups that stay too small have no row."""
+    documents are compared with, and all groups whose estimate they belong to
+    (`member_of`: in_group and its number of chunks). A few bytes for each
+    source; where the whole table is too small, in_group is null."""
     sizes = passing.groupBy("lang", "source").agg(F.count("*").alias("own"))
-    pooled = sizes.where(F.col("own") < MIN_ROWS).groupBy("lang").agg(F.sum("own").alias("in_lang")) \
-        .withColumnRenamed("lang", "pool_lang")
-    named = sizes.join(pooled, (sizes.own < MIN_ROWS) & sizes.lang.eqNullSafe(pooled.pool_lang), "left")
-    name = F.when(F.col("own") >= MIN_ROWS, F.to_json(F.struct(F.lit("source").alias("by"), "lang", "source"))) \
-        .when(F.col("in_lang") >= MIN_ROWS, F.to_json(F.struct(F.lit("language").alias("by"), "lang"))).otherwise("all")
-    named = named.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "own",
-                         name.alias("in_group"))
-    totals = named.groupBy("in_group").agg(F.sum("own").alias("rows")).where(F.col("rows") >= MIN_ROWS)
-    return named.join(totals, "in_group") \
-        .select("of_lang", "of_source", "in_group", F.ceil(F.col("rows") / CHUNK_ROWS).alias("n_chunks"))
+    langs = sizes.groupBy(F.col("lang").alias("pool_lang")).agg(F.sum("own").alias("in_lang"), F.min("own").alias("least"))
+    table = langs.agg(F.sum("in_lang").alias("in_all"), F.min("in_lang").alias("least_lang"))
+    named = sizes.join(langs, sizes.lang.eqNullSafe(langs.pool_lang)).crossJoin(F.broadcast(table))
+    by_source = F.to_json(F.struct(F.lit("source").alias("by"), "lang", "source"))
+    by_lang = F.to_json(F.struct(F.lit("language").alias("by"), "lang"))
+    enough = lambda rows: F.col(rows) >= MIN_ROWS
+    group = lambda name, rows: F.struct(name.alias("in_group"), F.ceil(F.col(rows) / CHUNK_ROWS).alias("n_chunks"))
+    member_of = F.array(F.when(enough("own"), group(by_source, "own")),
+                        F.when(enough("in_lang") & ~enough("least"), group(by_lang, "in_lang")),
+                        F.when(enough("in_all") & ~enough("least_lang"), group(F.lit("all"), "in_all")))
+    return named.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
+                        F.when(enough("own"), by_source).when(enough("in_lang"), by_lang)
+                        .when(enough("in_all"), F.lit("all")).alias("in_group"),
+                        F.array_compact(member_of).alias("member_of"))
 
 
 def tightest_half(vectors: np.ndarray, seed: int = 0) -> tuple[float, np.ndarray, np.ndarray]:
