@@ -26,6 +26,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "input"}
+#: Elements that may stand in the head of a page. Anything else ends it, also without an end tag.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head"}
 #: Elements that an open paragraph may stand in; others end it.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "th", "li", "dd", "blockquote", "aside", "nav",
               "header", "footer", "form", "figure", "table", "ul", "ol", "dl", "details", "dialog", "fieldset"}
@@ -74,6 +76,8 @@ class Blocks(HTMLParser):
         return super().parse_html_declaration(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE and tag != "br":
@@ -106,6 +110,8 @@ class Blocks(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not any(self.counts[tag] for tag in SILENT):
             self.text.append(data)
             if self.counts["a"]:
@@ -116,6 +122,10 @@ class Blocks(HTMLParser):
         self.counts[tag] -= 1
         return tag
 
+    def end_head(self) -> None:
+        while self.counts["head"]:
+            self.pop()
+
     def end_paragraph(self) -> None:
         at = len(self.open) - 1
         while self.open[at][0] not in CONTAINERS and self.open[at][0] not in ("p", ""):

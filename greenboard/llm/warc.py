@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+#: What stands in a head; the first other thing ends it, also without an end tag.
+IN_HEAD = (r"\s|<!--.*?(?:-->|\Z)|<(?P<part>script|style|template|noscript|noframes|title)\b[^>]*>.*?(?:</(?P=part)\s*>|\Z)|"
+           r"</?(?:base|basefont|bgsound|link|meta)\b[^>]*>")
+UNSEEN = re.compile(rf"<!--.*?(?:-->|\Z)|<head\b[^>]*>(?:{IN_HEAD})*+|"
+                    r"<(?P<element>script|style|template|noscript)\b[^>]*>.*?(?:</(?P=element)\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 LINE_TAG = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|aside|header|footer|blockquote|pre|hr|"
                       r"main|form|dd|dt)\b[^>]*>", re.IGNORECASE)
 ANY_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")

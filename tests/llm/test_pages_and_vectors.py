@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from greenboard.llm import main_text, top_scores, warc
@@ -28,6 +29,13 @@ def test_main_text_is_the_article_alone():
                                          "And the second paragraph goes on with boldness.")
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>"])
+def test_a_head_without_end_tag_ends_where_the_text_begins(start):
+    page = PAGE.replace("</head><body>", start)
+    assert main_text.main_text(page) == main_text.main_text(PAGE)
+    assert warc.plain_text(page) == warc.plain_text(PAGE)
+
+
 def test_main_text_of_odd_pages(spark):
     for html in (None, "", "<![foo[ x", "<p", "</", "<a href='", "&#x110000;", "<b>" * 2000, "<![CDATA[x]]>", "</p>" * 50):
         assert isinstance(main_text.main_text(html), str)
