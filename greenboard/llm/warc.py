@@ -16,6 +16,9 @@ import json
 import re
 import uuid
 import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +36,56 @@ LINE_TAG = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|
 ANY_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 FIELDS = ["type", "record_id", "refers_to", "target_uri", "block_digest", "record"]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files, plain or gzipped, as column `record`
-    (binary). Files are streamed record by record. A page that itself holds
-    the first line of a record after an empty line is cut there; its derived
-    metadata then says that it isn't complete."""
-    return spark.read.option("lineSep", RECORD_END + VERSION.decode()).text(path) \
-        .select(F.col("value").cast("binary").alias("record"))
+    (binary), of any WARC version. Files are split wherever a record may begin,
+    and one task for each file joins the pieces of records that hold such a
+    place themselves."""
+    pieces = spark.read.option("lineSep", RECORD_END + "WARC/").text(path) \
+        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("piece"))
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((file.as_py(), piece.as_py()) for b in batches for file, piece in zip(b["file"], b["piece"]))
+        for _, of_file in groupby(rows, key=lambda row: row[0]):
+            for records in batched(whole_records(piece for _, piece in of_file), 16):
+                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+
+    return pieces.repartition("file").sortWithinPartitions("file", "block", "at").select("file", "piece") \
+        .mapInArrow(join, "record binary")
+
+
+def whole_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of a file from its pieces, which were parted at RECORD_END
+    and "WARC/". Pieces are joined if that gives just the length that the
+    record states; otherwise the record is broken, and the next piece begins
+    another one."""
+    pieces = iter(pieces)
+    waiting: deque[bytes] = deque()
+    while waiting or (waiting := deque(piece for piece in [next(pieces, None)] if piece is not None)):
+        first = waiting[0]
+        head = first.find(b"\r\n\r\n")
+        stated = LENGTH.search(first, 0, max(head, 0))
+        needed = head + 4 + int(stated[1]) if stated else 0
+        size, n = len(first), 1
+        while size < needed:
+            if n == len(waiting):
+                piece = next(pieces, None)
+                if piece is None:
+                    break
+                waiting.append(piece)
+            size += len(RECORD_END) + len(b"WARC/") + len(waiting[n])
+            n += 1
+        joined = (RECORD_END.encode() + b"WARC/").join([waiting[i] for i in range(n)]) if size >= needed else first
+        if joined[needed:].strip():
+            joined = first
+        for _ in range(n if joined is not first else 1):
+            waiting.popleft()
+        yield joined if joined.startswith(b"WARC/") else b"WARC/" + joined
 
 
 def write_records(derived: DataFrame, path: str) -> None:

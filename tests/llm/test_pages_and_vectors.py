@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import json
 import math
@@ -82,6 +83,21 @@ def test_archive_files_give_linked_records(spark, tmp_path):
     assert warc.derivatives(odd).count() == 0
 
 
+def test_archive_files_of_any_version_keep_records_whole(spark, tmp_path):
+    def record(name, block, missing=0):
+        return (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{name}>\r\n"
+                f"Content-Length: {len(block) + missing}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    blocks = {"a": b"HTTP/1.1 200 OK\r\n\r\n<p>x", "b": b"HTTP/1.1 200 OK\r\n\r\n<p>x\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\n\r\ny",
+              "c": b"", "d": b"HTTP/1.1 200 OK\r\n\r\n<p>broken", "e": b"HTTP/1.1 200 OK\r\n\r\n<p>last"}
+    content = b"".join(record(name, block, 7 * (name == "d")) for name, block in blocks.items())
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(content))
+    got = [warc.split_headers(bytes(r["record"])) for r in warc.read_records(spark, str(tmp_path / "*.warc*")).collect()]
+    assert sorted((h["WARC-Record-ID"], body.removesuffix(b"\r\n\r\n")) for _, h, body in got) \
+        == sorted((f"<{name}>", block) for name, block in blocks.items() for _ in range(2))
+
+
 def test_top_scores_equal_comparing_all(spark):
     dice = np.random.default_rng(3)
     vectors = dice.normal(size=(400, 12)).round(2)
