@@ -9,9 +9,9 @@ conversion, so each can be found from the others.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
+import io
 import json
 import re
 import uuid
@@ -37,6 +37,9 @@ ANY_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+#: Content codings and the names of their decoders.
+CODINGS = {"gzip": "gzip", "x-gzip": "gzip", "deflate": "gzip", "br": "brotli", "zstd": "zstd"}
 FIELDS = ["type", "record_id", "refers_to", "target_uri", "block_digest", "record"]
 
 
@@ -111,14 +114,66 @@ def split_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, headers, body
 
 
+def without_chunks(body: bytes) -> tuple[bytes, bool]:
+    """A chunked body without its framing, and whether it is complete. Archives
+    may store the joined body under the old headers; that stays as it is."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        size = int(chunk[1], 16)
+        if not size:
+            return b"".join(parts), True
+        parts.append(body[chunk.end():chunk.end() + size])
+        at = chunk.end() + size + 2
+    return (b"".join(parts), False) if parts else (body, True)
+
+
+class Drops(io.BytesIO):
+    """Gives a few bytes at a time, so that a decoder gets far before it fails."""
+
+    def read(self, size: int | None = -1) -> bytes:
+        return super().read(16)
+
+
+def decompressed(body: bytes, coding: str) -> tuple[bytes, bool]:
+    """A body without its content coding, as far as it can be read, and whether
+    that is all of it."""
+    if coding not in CODINGS:
+        return b"", False
+    if coding == "deflate" and (len(body) < 2 or body[0] & 15 != 8 or int.from_bytes(body[:2]) % 31):
+        stream, parts = zlib.decompressobj(-15), []  # without the header that it should have
+        try:
+            for at in range(0, len(body), 16):
+                parts.append(stream.decompress(body[at:at + 16]))
+        except zlib.error:
+            pass
+        return b"".join(parts), stream.eof
+    for source in (pa.BufferReader(body), pa.PythonFile(Drops(body), mode="r")):
+        parts = []
+        try:
+            stream = pa.CompressedInputStream(source, CODINGS[coding])
+            while part := stream.read(1024):
+                parts.append(part)
+            return b"".join(parts), True
+        except OSError:
+            pass
+    return b"".join(parts), False
+
+
+def decoded_body(headers: dict[str, str], body: bytes) -> tuple[bytes, list[str]]:
+    """The body of an HTTP response without transfer and content codings, and
+    the codings that couldn't be undone, or not to the end."""
+    named = {k.lower(): v.lower() for k, v in headers.items()}
+    failed = []
+    codings = [c.strip() for name in ("content-encoding", "transfer-encoding") for c in named.get(name, "").split(",")]
+    for coding in reversed([c for c in codings if c not in ("", "identity")] if body else []):
+        body, whole = without_chunks(body) if coding == "chunked" else decompressed(body, coding)
+        failed += [] if whole else [coding]
+    return body, failed
+
+
 def body_text(headers: dict[str, str], body: bytes) -> str:
-    """The decoded body of an HTTP response; what can't be decoded is replaced."""
+    """The text of a decoded body; characters that can't be read are replaced."""
     named = {k.lower(): v for k, v in headers.items()}
-    if "gzip" in named.get("content-encoding", "").lower():
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            return ""
     charset = CHARSET.search(named.get("content-type", "").encode()) or CHARSET.search(body[:2048])
     try:
         return body.decode(charset[1].decode() if charset else "utf-8", "replace")
@@ -148,12 +203,13 @@ def derived_records(record: bytes | None) -> list[dict]:
     length = int(source["Content-Length"]) if source.get("Content-Length", "").isdigit() else len(rest)
     block = rest[:length]
     status, http, body = split_headers(block)
-    page = body_text(http, body)
+    content, undecoded = decoded_body(http, body)
+    page = body_text(http, content)
     title = TITLE.search(page)
     refers_to = source.get("WARC-Record-ID")
     identity = refers_to or digest(record)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {identity}')}>" for kind in ("metadata", "conversion")}
-    about = {"refers-to": refers_to, "conversion": ids["conversion"], "complete": len(rest) >= length,
+    about = {"refers-to": refers_to, "conversion": ids["conversion"], "complete": len(rest) >= length, "undecoded": undecoded,
              "warc-headers": source, "http-status": status, "http-headers": http,
              "title": " ".join(html.unescape(title[1]).split()) if title else None,
              "payload-digest": source.get("WARC-Payload-Digest") or digest(body)}

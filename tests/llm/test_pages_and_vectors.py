@@ -7,8 +7,10 @@ import itertools
 import json
 import math
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,20 @@ def test_archive_files_of_any_version_keep_records_whole(spark, tmp_path):
         == sorted((f"<{name}>", block) for name, block in blocks.items() for _ in range(2))
 
 
+def test_bodies_are_decoded_as_far_as_they_can_be_read():
+    text = " ".join(str(i * 7919 % 10007) for i in range(5000)).encode()
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(text), "deflate": zlib.compress(text), "br": pa.Codec("brotli").compress(text, asbytes=True)}
+    for coding, body in [*packed.items(), ("deflate", raw.compress(text) + raw.flush())]:
+        chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (body[:1000], body[1000:])) + b"0\r\n\r\n"
+        headers = {"Content-Encoding": coding, "transfer-encoding": "chunked"}
+        assert warc.decoded_body(headers, chunked) == (text, [])
+        assert warc.decoded_body(headers, body) == (text, [])  # stored without the framing
+        part, failed = warc.decoded_body({"Content-Encoding": coding}, body[:-2000])
+        assert failed == [coding] and len(part) > 5000 and text.startswith(part)
+    assert warc.decoded_body({"Content-Encoding": "unknown"}, b"x") == (b"", ["unknown"])
+
+
 def test_top_scores_equal_comparing_all(spark):
     dice = np.random.default_rng(3)
     vectors = dice.normal(size=(400, 12)).round(2)
