@@ -2,7 +2,7 @@
 
 Key formats are found by patterns. Beyond them, a small lexer reads source and
 configuration syntax (`name = "literal"`, `name: literal`, `"name": "literal"`,
-`name => 'literal'`, `NAME=literal`) into pairs of a name and a literal or
+`name: type = "literal"`, `name => 'literal'`, `NAME=literal`) into pairs of a name and a literal or
 another name. Names given another name's value pass it on, so a literal counts
 for every name that it reaches. Each literal is scored by the most sensitive
 of its names and by its own look, and those above a threshold are reported.
@@ -27,9 +27,13 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 #: name, operator, and a quoted or bare value on the same line. A bare word
-#: that is itself assigned to is no value.
+#: that is itself assigned to is no value; it may be the type of the name before
+#: it, or a name of its own.
+TYPE = r"""[&*\[\]]*+(?:'\w++[ \t]++)?[A-Za-z_$][\w.$-]*+(?:[ \t]*+[|?!<\[][\w.$<>\[\],|?!&* \t-]*+)?"""
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,79})["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*"""
+    rf"""(?::[ \t]*(?P<type>{TYPE})[ \t]*(?==(?![=>])))?"""
+    r"""(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?![\w.$-]+[ \t]*[:=]\s)(?P<bare>[^\s"',;(){}\[\]]+))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -72,6 +76,10 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         if group == "bare" and NAME.match(m[group]):
             passed.setdefault(m[group], set()).add(m["name"])
         literals.setdefault(m["name"], []).append(m.span(group))
+        if m["type"] and NAME.match(m["type"]):
+            literals.setdefault(m["type"], []).append(m.span(group))
+            if group == "bare" and NAME.match(m[group]):
+                passed[m[group]].add(m["type"])
     if not literals:
         return []
     scores = {name: name_score(name) for name in {*literals, *passed}}
