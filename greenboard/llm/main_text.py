@@ -90,7 +90,7 @@ class Blocks(HTMLParser):
         if tag == "header" and self.counts["article"]:
             evidence = 0  # the head of the article itself
         for name, value in attrs:
-            if value and name in ("class", "id"):
+            if value and name in ("class", "id") and tag not in ("html", "body"):  # theirs tell of the layout, not of a block
                 found = [BY_WORD[w] for w in map(str.lower, WORDS.findall(value)) if w in BY_WORD]
                 evidence += min(found, default=0)
             elif value and name == "role":

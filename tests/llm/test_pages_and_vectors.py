@@ -39,6 +39,12 @@ def test_a_head_without_end_tag_ends_where_the_text_begins(start):
     assert warc.plain_text(page) == warc.plain_text(PAGE)
 
 
+def test_layout_words_of_the_whole_page_are_no_evidence():
+    text = "word " * 39 + "end."
+    page = f'<html class="no-sidebar"><body class="has-sidebar" id="nav"><div id="content"><p>{text}</p></div></body></html>'
+    assert main_text.main_text(page) == text
+
+
 def test_main_text_of_odd_pages(spark):
     for html in (None, "", "<![foo[ x", "<p", "</", "<a href='", "&#x110000;", "<b>" * 2000, "<![CDATA[x]]>", "</p>" * 50):
         assert isinstance(main_text.main_text(html), str)
