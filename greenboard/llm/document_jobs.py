@@ -9,12 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenboard.llm import bpe, mixing, passages, quality, secret_scan, sharding, simhash
+from greenboard.llm import bpe, mixing, neighbour_votes, passages, quality, secret_scan, sharding, simhash
 from greenboard.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 MIXTURE_WEIGHTS, MIXTURE_SHARE = [3, 1, 2], 1.5
 SHARDS, ROW_OVERHEAD = 40, 16
+#: Of so many parts of the documents, one is kept for measuring the quality scores; score from which a text is good.
+LABEL_PARTS, HELD_OUT_PART, GOOD_SCORE = 4, 2, 0.7
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +85,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     more that occur earlier: counts and a digest."""
     return passages.without_repeats(documents(spark, folder), length=100) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from the `labels` table but
+    for those of a fixed part of the documents, by which the scores are judged."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % LABEL_PARTS == HELD_OUT_PART, F.lit(False))
+    labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out)
+    return neighbour_votes.quality_scores(documents(spark, folder), labels) \
+        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
