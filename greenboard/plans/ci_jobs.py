@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from greenboard.operators import ci_jobs, test_states
 from greenboard.plans.common import results
-from greenboard.plans.logs import _events, test_states as newest_states
-from greenboard.sources import build_logs, tables
+from greenboard.plans.logs import _events, etl_build_logs, test_states as newest_states
+from greenboard.sources import build_logs, result_history, tables, versions
 from greenboard.sources.tables import read_table
 
 
@@ -16,15 +16,27 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_documents")
 
 
-def _append(spark: SparkSession, rows: DataFrame, purpose: str,
-            rejects: DataFrame | None = None) -> DataFrame:
-    """Append `rows` to a test_result table in a fresh work folder (and the
-    rejects beside it) and return the appended rows as read back."""
-    work = tables.new_work_dir(spark, purpose)
+def _history(spark: SparkSession, root: str, history: str | None) -> str:
+    """The folder of the lasting result table: the given one, or a new one that
+    starts with the landed results."""
+    history = history or tables.new_work_dir(spark, "result_history")
+    result_history.start(spark, history, tables.table_path(root, "test_result"))
+    return history
+
+
+def _evidence(spark: SparkSession, history: str, source: str) -> DataFrame:
+    """Results that a source's job rows are checked against: all but its own."""
+    return result_history.rows_with_source(spark, history).where(F.col("source") != source)
+
+
+def _add(spark: SparkSession, history: str, rows: DataFrame, source: str, rejects: DataFrame | None = None) -> DataFrame:
+    """Add `rows` to the lasting result table, in place of what `source` gave
+    for the same jobs before (rejects are kept beside it), and return them."""
     if rejects is not None:
-        rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
-    tables.append_rows(rows, f"{work}/test_result")
-    return spark.read.schema(tables.TEST_RESULT_DDL).parquet(f"{work}/test_result")
+        versions.write_part(rejects, history, "rejects")
+    rows = tables.materialize(rows, spark, source)
+    result_history.load(spark, history, rows, source)
+    return rows
 
 
 def flatten_build_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -42,10 +54,14 @@ def job_durations(spark: SparkSession, root: str) -> DataFrame:
     return ci_jobs.job_durations(_docs(spark, root))
 
 
-def ingest_build_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Append one row per finished pipeline job to test_result."""
-    rows = ci_jobs.ingest_build_jobs(_docs(spark, root), ci_jobs.evidence_job_ids(results(spark, root)))
-    return _append(spark, rows, "ingest_build_jobs")
+def ingest_build_jobs(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Add one row per finished pipeline job to the lasting result table in
+    folder `history`, which is started from the landed results if need be.
+    Running it again replaces the rows of the same jobs."""
+    history = _history(spark, root, history)
+    known = _evidence(spark, history, "ingest_build_jobs")
+    return _add(spark, history, ci_jobs.ingest_build_jobs(_docs(spark, root), ci_jobs.evidence_job_ids(known)),
+                "ingest_build_jobs")
 
 
 def check_job_status(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +69,13 @@ def check_job_status(spark: SparkSession, root: str) -> DataFrame:
     return ci_jobs.check_job_status(_docs(spark, root))
 
 
-def ingest_check_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Append one check job row per commit to test_result (rejects kept)."""
-    rows, rejects = ci_jobs.ingest_check_jobs(
-        _docs(spark, root), ci_jobs.evidence_windows_shas(results(spark, root)))
-    return _append(spark, rows, "ingest_check_jobs", rejects)
+def ingest_check_jobs(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Add one check job row per commit to the lasting result table, as
+    `ingest_build_jobs` does; rejects are kept beside it."""
+    history = _history(spark, root, history)
+    known = _evidence(spark, history, "ingest_check_jobs")
+    rows, rejects = ci_jobs.ingest_check_jobs(_docs(spark, root), ci_jobs.evidence_windows_shas(known))
+    return _add(spark, history, rows, "ingest_check_jobs", rejects)
 
 
 def hosted_job_status(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +83,13 @@ def hosted_job_status(spark: SparkSession, root: str) -> DataFrame:
     return ci_jobs.hosted_job_status(_docs(spark, root))
 
 
-def ingest_hosted_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Append one row per hosted CI job to test_result."""
-    rows = ci_jobs.ingest_hosted_jobs(_docs(spark, root), ci_jobs.evidence_job_ids(results(spark, root)))
-    return _append(spark, rows, "ingest_hosted_jobs")
+def ingest_hosted_jobs(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Add one row per hosted CI job to the lasting result table, as
+    `ingest_build_jobs` does."""
+    history = _history(spark, root, history)
+    known = _evidence(spark, history, "ingest_hosted_jobs")
+    return _add(spark, history, ci_jobs.ingest_hosted_jobs(_docs(spark, root), ci_jobs.evidence_job_ids(known)),
+                "ingest_hosted_jobs")
 
 
 def commit_completion(spark: SparkSession, root: str) -> DataFrame:
@@ -84,11 +105,23 @@ def release_results(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def ingest_release_results(spark: SparkSession, root: str) -> DataFrame:
-    """Append release test rows to test_result (results without config are
-    kept as rejects)."""
+def ingest_release_results(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Add release test rows to the lasting result table, as `ingest_build_jobs`
+    does; results without a config are kept as rejects."""
     rows, rejects = ci_jobs.ingest_release_results(_docs(spark, root))
-    return _append(spark, rows, "ingest_release_results", rejects)
+    return _add(spark, _history(spark, root, history), rows, "ingest_release_results", rejects)
+
+
+def update_result_history(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Bring the lasting result table up to date with the landed build logs and
+    return all of it. Jobs that are delivered again replace their old test
+    results; all other rows stay. The logs are loaded twice, as a repeated
+    delivery would do; the second load finds nothing new."""
+    history = _history(spark, root, history)
+    rows = etl_build_logs(spark, root)
+    for _ in range(2):
+        result_history.load(spark, history, rows, result_history.LOGS)
+    return result_history.read(spark, history)
 
 
 def union_results(spark: SparkSession, root: str) -> DataFrame:
