@@ -51,8 +51,9 @@ def current_failure_counts(spark: SparkSession, store: str,
     """FAILED counts per (test, commit) as of the newest batch. The store is
     partitioned by commit; with `commits` (the shas of the current commit
     index, a list bounded by its size) only their partitions are read."""
-    where = F.col("sha").isin(commits) if commits is not None else None
-    rows = read_batches(spark, f"{store}/failure_counts", COUNTS_DDL, where)
+    rows = read_batches(spark, f"{store}/failure_counts", COUNTS_DDL)
+    if commits is not None:
+        rows = rows.where(F.col("sha").isin(commits))
     newest = rows.groupBy("test_name", "sha").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, on=["test_name", "sha", "batch_id"], how="left_semi") \
         .select("test_name", "sha", "failed")

@@ -19,7 +19,7 @@ from table_checks import assert_same_rows, duck_views, scale_dir
 from greenboard.operators import reference_sql
 from greenboard.plans import ci_jobs, logs
 from greenboard.plans.common import commits
-from greenboard.sources import build_logs
+from greenboard.sources import build_logs, versions
 from greenboard.sources.tables import read_table
 from greenboard.streaming import alert_refresh, log_ingest
 from greenboard.operators.alerts import failing_alerts, flaky_alerts
@@ -174,7 +174,7 @@ def _land(parts: list, dest: str, name: str, first: int) -> None:
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale):
+def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale, monkeypatch):
     folder = scale_dir(scale)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "src")
@@ -202,10 +202,21 @@ def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale):
     log_ingest.process_log_batch(spark, last_input, last, store, jobs, oversized, states)
     again = [tuple(r) for r in log_ingest.read_ingested_results(spark, store).collect()]
     assert_same_rows(again, expected)
-    # A compaction of the full state reads back unchanged.
-    log_ingest.compact_ingested_results(spark, store)
-    compacted = [tuple(r) for r in log_ingest.read_ingested_results(spark, store).collect()]
-    assert_same_rows(compacted, expected)
+    # A compaction that stops before its last step changes nothing. A whole
+    # one reads back unchanged, also after a replay of a batch that it took in.
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "publish", lambda *_: None)
+        log_ingest.compact_ingested_results(spark, store)
+    for step in (lambda: None, lambda: log_ingest.compact_ingested_results(spark, store),
+                 lambda: log_ingest.process_log_batch(spark, last_input, last, store, jobs, oversized, states)):
+        step()
+        compacted = log_ingest.read_ingested_results(spark, store)
+        assert_same_rows([tuple(r) for r in compacted.collect()], expected)
+    assert log_ingest.compact_ingested_results(spark, store) == last
+    # Only the snapshot is read then: one folder for each commit.
+    folders = [os.path.dirname(path) for path in compacted.inputFiles()]
+    assert folders and all("/snapshot/test_result/" in path for path in folders)
+    assert len({os.path.basename(path) for path in folders}) == len(set(folders))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
