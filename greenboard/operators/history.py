@@ -84,6 +84,16 @@ def commit_verdicts(rc: DataFrame, commits: DataFrame, last_n: int = DEFAULT_LAS
                       verdict(F.col("num_failed"), F.col("num_flaky")).alias("verdict"))
 
 
+def verdict_lists_from_cells(cells: DataFrame, n_commits: int) -> DataFrame:
+    """Per test with a cell, its verdict at each of the `n_commits` indexed
+    commits as one list in the order of idx."""
+    ran = F.struct("idx", verdict(F.col("num_failed"), F.col("num_flaky")).alias("v"))
+    listed = cells.groupBy("test_name").agg(F.map_from_entries(F.collect_list(ran)).alias("ran"))
+    every = F.sequence(F.lit(0), F.lit(n_commits - 1))
+    return listed.select("test_name", F.transform(
+        every, lambda idx: F.coalesce(F.try_element_at("ran", idx), F.lit(NOT_RUN))).alias("timeline"))
+
+
 def failure_rates(rc: DataFrame) -> DataFrame:
     """Per test: commits where it ran, and the percentage of those with a
     failed verdict, and with a failed or flaky verdict."""
@@ -204,3 +214,21 @@ def flip_counts_from_cells(cells: DataFrame) -> DataFrame:
         F.count_if(F.col("before") != F.col("v")).alias("n_changes"),
         F.count_if((F.col("before") == PASS) & (F.col("v") == FAILED_VERDICT)).alias("n_broke"),
         F.count_if((F.col("before") == FAILED_VERDICT) & (F.col("v") == PASS)).alias("n_fixed"))
+
+
+def breaking_commits_from_cells(cells: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each test whose newest verdict is failed, the commit that broke it:
+    the first failed one after its last pass, or its oldest failed one if it
+    never passed. `n_suspects` counts the commits after that pass up to and
+    including this one, also those where the test didn't run (null without a
+    pass); `n_failed` the failed verdicts since. `cells` comes from
+    `status_counts`; `commits` has idx, sha and author_login."""
+    v = cells.select("test_name", "idx", verdict(F.col("num_failed"), F.col("num_flaky")).alias("v"))
+    last_pass = F.min(F.when(F.col("v") == PASS, F.col("idx"))).over(Window.partitionBy("test_name"))
+    failed_since = (F.col("v") == FAILED_VERDICT) & (F.col("idx") < F.coalesce("last_pass_idx", F.lit(2 ** 31 - 1)))
+    broken = v.withColumn("last_pass_idx", last_pass).groupBy("test_name", "last_pass_idx").agg(
+        F.min_by("v", "idx").alias("newest"), F.max(F.when(failed_since, F.col("idx"))).alias("broke_idx"),
+        F.count_if(failed_since).alias("n_failed")).where(F.col("newest") == FAILED_VERDICT)
+    return broken.join(commits.select(F.col("idx").alias("broke_idx"), "sha", "author_login"), "broke_idx") \
+        .select("test_name", "broke_idx", "sha", "author_login", "last_pass_idx",
+                (F.col("last_pass_idx") - F.col("broke_idx")).alias("n_suspects"), "n_failed")

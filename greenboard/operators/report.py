@@ -45,6 +45,20 @@ def with_links(cards: DataFrame, links: DataFrame) -> DataFrame:
     return cards.join(listed, "name", "left").select(*cards.columns, "failure_links")
 
 
+def full_cards(ranked: DataFrame, timelines: DataFrame, links: DataFrame, percentiles: DataFrame,
+               labels: DataFrame) -> DataFrame:
+    """One card per ranked test: its verdicts (`timelines`), a link to every
+    failed or flaky run of the window (`links`), typical run times, flaky label
+    and owner (`labels`). The page shows all links of a test on its card, so
+    they are gathered in its row."""
+    run = F.struct("idx", "job_url", "status")
+    listed = links.groupBy("test_name").agg(F.array_sort(F.collect_list(run)).alias("links"))
+    cards = ranked.select("rank", "test_name", "score").join(timelines, "test_name").join(listed, "test_name", "left") \
+        .join(percentiles.select("test_name", "p50", "p90"), "test_name").join(labels, "test_name")
+    return cards.select("rank", "test_name", "score", "timeline", F.coalesce("links", F.array()).alias("links"), "p50", "p90",
+                        "is_labeled_flaky", "owner")
+
+
 def test_health_table(ranked: DataFrame, rates: DataFrame, percentiles: DataFrame,
                       labels: DataFrame, linked: DataFrame) -> DataFrame:
     """One flat row per ranked test: score, failure rates (`rates`), p50 /

@@ -31,13 +31,20 @@ def indexed_shas(index: DataFrame) -> list[str]:
 
 
 def window_source(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
-    """R restricted to the commits of `index`, by a filter that is pushed into
-    the Parquet scan. The table writers sort rows by sha, so row groups of other
-    commits are skipped. Parquet tests a long IN list by its smallest and
+    """R restricted to the commits of `index`."""
+    return of_commits(results(spark, root), index)
+
+
+def of_commits(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Results restricted to the commits of `index`, by a filter that is pushed
+    into the Parquet scan. The table writers sort rows by sha, so row groups of
+    other commits are skipped. Parquet tests a long IN list by its smallest and
     largest value only, which spans nearly every row group; equalities joined
-    by OR are tested one by one."""
-    of_index = [F.col("sha") == sha for sha in indexed_shas(index)]
-    return results(spark, root).where(reduce(Column.__or__, of_index, F.lit(False)))
+    by OR are tested one by one. They are slow to evaluate for every row, so the
+    IN list comes first and leaves them the rows of the index."""
+    shas = indexed_shas(index)
+    either = reduce(Column.__or__, [F.col("sha") == sha for sha in shas], F.lit(False))
+    return rows.where(F.col("sha").isin(shas) & either)
 
 
 def window_results(spark: SparkSession, root: str) -> DataFrame:

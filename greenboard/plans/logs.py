@@ -129,3 +129,14 @@ def etl_build_logs(spark: SparkSession, root: str) -> DataFrame:
                                       _jobs(spark, root), oversized, test_states(spark, root))
     path = tables.publish_snapshot(tables.clustered_results(rows), f"{work}/test_result")
     return spark.read.schema(tables.TEST_RESULT_DDL).parquet(path)
+
+
+def log_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per build log, landed or listed: whether it was loaded, why not, and how
+    many results it gave. The lines are parsed once."""
+    staged = tables.materialize(build_logs.staged_events(read_table(spark, root, "build_log_lines")), spark, "log_coverage")
+    files, _ = build_logs.screen_log_files(read_table(spark, root, "log_listing"))
+    results = log_etl.build_test_results(staged.where("valid").select(*build_logs.EVENT_COLUMNS), _jobs(spark, root),
+                                         build_logs.oversized_keys(read_table(spark, root, "log_listing")),
+                                         test_states(spark, root), keep_log_key=True)
+    return log_etl.log_coverage(staged, files, _jobs(spark, root), results)

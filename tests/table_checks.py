@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def data_root() -> str:
@@ -32,6 +33,8 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
