@@ -8,6 +8,8 @@ so a test holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ RECENT_HORIZON = 10       # 'recent' failures: idx < 10, weight 10 - idx
 
 
 def _weights(df: DataFrame, failed: Column, flaky: Column, slow: Column,
-             green_flaky: Column) -> DataFrame:
-    """Per test: sums of count × (HORIZON − idx) for each kind of count, and
+             green_flaky: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per test (and `by`): sums of count × (HORIZON − idx) for each kind of count, and
     of failed × (RECENT − idx) over idx < RECENT. `df` has test_name, idx and
     the counts (per row 0 / 1 indicators, or per-cell counts)."""
     rows = df.where(F.col("idx") < WEIGHT_HORIZON)
@@ -32,7 +34,7 @@ def _weights(df: DataFrame, failed: Column, flaky: Column, slow: Column,
     def wsum(n: Column, weight: Column = w) -> Column:
         return F.coalesce(F.sum(n * weight), F.lit(0)).cast("bigint")
 
-    return rows.groupBy("test_name").agg(
+    return rows.groupBy(*by, "test_name").agg(
         wsum(failed).alias("failed"),
         wsum(flaky).alias("flaky"),
         wsum(slow).alias("slow"),
@@ -55,11 +57,12 @@ def recency_weights(rc: DataFrame) -> DataFrame:
     ).select("test_name", "failed", "flaky", "slow", "recent", "green_flaky")
 
 
-def recency_weights_from_cells(cells: DataFrame) -> DataFrame:
-    """`recency_weights` from precomputed `history.status_counts` cells."""
+def recency_weights_from_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`recency_weights` from precomputed `history.status_counts` cells, also
+    for each value of the columns `by`."""
     return _weights(cells, F.col("num_failed"), F.col("num_flaky"), F.col("num_slow"),
-                    F.col("num_green_flaky")).select(
-        "test_name", "failed", "flaky", "slow", "recent", "green_flaky")
+                    F.col("num_green_flaky"), by).select(
+        *by, "test_name", "failed", "flaky", "slow", "recent", "green_flaky")
 
 
 def score_expr(recent, failed, flaky, slow, test_name):
@@ -73,9 +76,10 @@ def score_expr(recent, failed, flaky, slow, test_name):
 
 def priority_scores(weights: DataFrame) -> DataFrame:
     """Per test with any failed, flaky or slow weight: its components and score."""
+    components = ["test_name", "recent", "failed", "flaky", "slow", "green_flaky"]
     scored = weights.where(F.col("failed") + F.col("flaky") + F.col("slow") > 0)
     return scored.select(
-        "test_name", "recent", "failed", "flaky", "slow", "green_flaky",
+        *[c for c in weights.columns if c not in components], *components,
         score_expr(F.col("recent"), F.col("failed"), F.col("flaky"), F.col("slow"),
                    F.col("test_name")).alias("score"),
     )
