@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 #: Elements without text of the page, elements without an end tag, and elements
 #: inside a line. All others begin and end a block.
-SILENT = {"script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "audio", "video",
+SILENT = {"script", "style", "template", "noscript", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video",
           "head", "title", "select", "datalist", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-          "time", "tt", "u", "var", "wbr", "input"}
+          "time", "tt", "u", "var", "wbr", "input",
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle", "mfrac", "msqrt", "mroot", "msub",
+          "msup", "msubsup", "munder", "mover", "munderover", "mtable", "mtr", "mtd"}
 #: Elements that may stand in the head of a page. Anything else ends it, also without an end tag.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head"}
 #: Elements that an open paragraph may stand in; others end it.
@@ -33,14 +35,17 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "th", "
               "header", "footer", "form", "figure", "table", "ul", "ol", "dl", "details", "dialog", "fieldset"}
 
 #: Evidence for content (over 0) or boilerplate (under 0), in hundredths. That
-#: of all elements around a block is added up.
+#: of all elements around a block is added up, but for layout elements: what
+#: speaks against an element counts for nothing if it holds at least LAYOUT_SHARE
+#: of the page's text and all of its LANDMARKS. Reader comments never do.
+LAYOUT_SHARE, LANDMARKS, COMMENTS = 0.8, {"h1", "main", "article"}, -1500
 BY_ELEMENT = {"article": 500, "main": 300, "nav": -1200, "footer": -1200, "aside": -1200, "header": -900, "menu": -1200,
               "dialog": -1200, "form": -700, "button": -1200, "fieldset": -500, "address": -200}
 BY_ROLE = {"navigation": -1200, "banner": -900, "contentinfo": -1200, "complementary": -1200, "search": -1200,
            "dialog": -1200, "alertdialog": -1200, "alert": -900, "main": 300, "article": 500, "menu": -1200}
 #: Words in class and id attributes.
 BY_WORD = {word: value for value, words in {
-    -1500: "comment comments disqus reply replies respond discussion",
+    COMMENTS: "comment comments disqus reply replies respond discussion",
     -1200: "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion sidebar "
            "cookie cookies consent gdpr notice notification popup modal overlay newsletter subscribe subscription signup "
            "nav navbar navigation menu breadcrumb breadcrumbs footer masthead topbar toolbar share sharing social related "
@@ -48,6 +53,8 @@ BY_WORD = {word: value for value, words in {
     300: "article content post entry story main body text",
 }.items() for word in words.split()}
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: A class that begins so tells what the page has elsewhere, not what the element is.
+ABOUT_LAYOUT = {"has", "no", "with", "without"}
 #: A block's own look: for text as such, for each word up to a limit, and for
 #: text that is all links.
 ANY_TEXT, PER_WORD, MOST_WORDS, ALL_LINKS = -50, 15, 40, -800
@@ -55,20 +62,29 @@ ANY_TEXT, PER_WORD, MOST_WORDS, ALL_LINKS = -50, 15, 40, -800
 NEXT, SIBLINGS = 60, 120
 
 
+def word_evidence(value: str) -> int:
+    """What the words of a class or id attribute say."""
+    names = [[w.lower() for w in WORDS.findall(name)] for name in value.split()]
+    return min((BY_WORD[w] for words in names if words and words[0] not in ABOUT_LAYOUT for w in words if w in BY_WORD), default=0)
+
+
 class Blocks(HTMLParser):
     """Reads a page into blocks: text, evidence for content, and parent."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # element, evidence so far, its number
+        self.inside: list[int] = []  # each block's innermost element
+        self.open: list[tuple[str, int]] = [("", 0)]  # element and its number
         self.counts: Counter = Counter()
-        self.elements = 0
+        #: For each element its parent, evidence, and the characters and landmarks inside.
+        self.parent, self.evidence, self.size, self.landmarks = [0], [0], [0], [0]
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.add_surroundings()
 
     def parse_html_declaration(self, i: int) -> int:
         if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
@@ -91,13 +107,15 @@ class Blocks(HTMLParser):
             evidence = 0  # the head of the article itself
         for name, value in attrs:
             if value and name in ("class", "id") and tag not in ("html", "body"):  # theirs tell of the layout, not of a block
-                found = [BY_WORD[w] for w in map(str.lower, WORDS.findall(value)) if w in BY_WORD]
-                evidence += min(found, default=0)
+                evidence += word_evidence(value)
             elif value and name == "role":
                 evidence += BY_ROLE.get(value.lower(), 0)
-        self.elements += 1
         self.counts[tag] += 1
-        self.open.append((tag, self.open[-1][1] + evidence, self.elements))
+        self.parent.append(self.open[-1][1])
+        self.evidence.append(evidence)
+        self.size.append(0)
+        self.landmarks.append(int(tag in LANDMARKS))
+        self.open.append((tag, len(self.parent) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside of void elements, the slash means nothing
@@ -142,9 +160,25 @@ class Blocks(HTMLParser):
             while self.open[at][0] and self.open[at][0] not in CONTAINERS:
                 at -= 1
             look = ANY_TEXT + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + ALL_LINKS * self.linked // len(raw)
-            self.blocks.append((text, self.open[-1][1] + look, self.open[at][2]))
+            self.blocks.append((text, look, self.open[at][1]))
+            self.inside.append(self.open[-1][1])
+            self.size[self.open[-1][1]] += len(text)
         self.text, self.linked = [], 0
 
+    def add_surroundings(self) -> None:
+        """Add to each block's look what the elements around it say. If no block
+        has much text, those that nothing speaks against stand for content."""
+        for element in range(len(self.parent) - 1, 0, -1):
+            self.size[self.parent[element]] += self.size[element]
+            self.landmarks[self.parent[element]] += self.landmarks[element]
+        around = [0]
+        for parent, evidence, size, landmarks in zip(self.parent[1:], self.evidence[1:], self.size[1:], self.landmarks[1:]):
+            layout = COMMENTS < evidence < 0 and size >= LAYOUT_SHARE * self.size[0] and landmarks == self.landmarks[0]
+            around.append(around[parent] + (0 if layout else evidence))
+        few = all(look + around[element] <= 0 for (_, look, _), element in zip(self.blocks, self.inside))
+        self.blocks = [(text, max(look, 1) if few and around[element] >= 0 and look > ALL_LINKS // 2 else look + around[element], parent)
+                       for (text, look, parent), element in zip(self.blocks, self.inside)]
+
 
 def content_side(evidence: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
     """The nodes on the source's side of a minimum cut. Positive evidence is a

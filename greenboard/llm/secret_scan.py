@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -107,8 +109,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     if "=" in text or ":" in text:
         covered = sorted((a, b) for _, a, b in found)
-        found += [("literal", a, b) for a, b in set(assigned_secrets(text))
-                  if not any(x <= a and b <= y for x, y in covered)]
+        starts, reach = [a for a, _ in covered], [0, *accumulate((b for _, b in covered), max)]
+        found += [("literal", a, b) for a, b in set(assigned_secrets(text)) if reach[bisect_right(starts, a)] < b]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

@@ -45,6 +45,25 @@ def test_layout_words_of_the_whole_page_are_no_evidence():
     assert main_text.main_text(page) == text
 
 
+PARAGRAPHS, ARTICLE = "<p>" + "word " * 45 + "end.</p>", " ".join(["word " * 45 + "end."] * 3)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<form id=page><ul class=menu><li><a>Home</a></ul>{PARAGRAPHS * 3}<div class=footer>All of us</div></form>", ARTICLE),
+    (f'<div id="page" class="has-sidebar"><article>{PARAGRAPHS * 3}</article><div class="sidebar"><p>x</div></div>', ARTICLE),
+    (f'<article class="post has-comments">{PARAGRAPHS * 3}</article><section id="comments"><article><p>'
+     + "I say so. " * 300 + "</article></section>", ARTICLE),
+    ("<p>Hello there</p>", "Hello there"), ("<ul><li><a>Home</a><li><a>About us</a></ul>", ""),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article>", "So x=2 holds.")])
+def test_layouts_around_and_inside_an_article(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_a_page_of_several_megabytes_keeps_its_text(spark):
+    pages = spark.createDataFrame([(1, None, f"<nav>Home</nav><main>{PARAGRAPHS * 15_000}</main>")], "page_id long, url string, html string")
+    assert len(main_text.main_texts(pages).first()["text"]) == 15_000 * 230 - 1
+
+
 def test_main_text_of_odd_pages(spark):
     for html in (None, "", "<![foo[ x", "<p", "</", "<a href='", "&#x110000;", "<b>" * 2000, "<![CDATA[x]]>", "</p>" * 50):
         assert isinstance(main_text.main_text(html), str)
