@@ -61,8 +61,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, packed as unsigned 32-bit integers."""
-    return bpe.tokenize_documents(docs, tokenizer_path())
+    """Token ids of every document, packed as unsigned 32-bit integers, with the
+    `file` and the `place` in it that the document was read from. The mixture is
+    written in the order of its schedule, so sorting by these two gives that
+    order, however Spark deals the files out. Both are null for other input."""
+    read_from = [F.col("_metadata.file_name"), F.col("_metadata.row_index")] if docs.inputFiles() \
+        else [F.lit(None).cast("string"), F.lit(None).cast("long")]
+    keyed = docs.select(F.struct("doc_id", read_from[0].alias("file"), read_from[1].alias("place")).alias("key"), "text")
+    return bpe.tokenize_documents(keyed, tokenizer_path(), id_col="key") \
+        .select("key.doc_id", "n_tokens", "ids", "key.file", "key.place")
 
 
 STAGES = [
