@@ -232,3 +232,22 @@ def breaking_commits_from_cells(cells: DataFrame, commits: DataFrame) -> DataFra
     return broken.join(commits.select(F.col("idx").alias("broke_idx"), "sha", "author_login"), "broke_idx") \
         .select("test_name", "broke_idx", "sha", "author_login", "last_pass_idx",
                 (F.col("last_pass_idx") - F.col("broke_idx")).alias("n_suspects"), "n_failed")
+
+
+def flaky_label_review(rc: DataFrame) -> DataFrame:
+    """Check the flaky labels: per test at how many commits it ran and at how
+    many it was unstable (a flaky run, or failed and passed ones of the same
+    code), the newest of these, whether its newest runs are labelled, and the
+    finding: 'label_missing', 'label_unneeded' (every run passed) or 'ok'."""
+    s = F.col("status")
+    per_commit = rc.groupBy("test_name", "idx").agg(
+        (F.bool_or(s == FLAKY) | (F.bool_or(s == FAILED) & F.bool_or(s == PASSED))).alias("unstable"),
+        F.bool_and(s.eqNullSafe(PASSED)).alias("passed"),
+        F.coalesce(F.bool_or("is_labeled_flaky"), F.lit(False)).alias("labelled"))
+    unstable_idx = F.when(F.col("unstable"), F.col("idx"))
+    per_test = per_commit.groupBy("test_name").agg(
+        F.count("*").alias("ran"), F.count(unstable_idx).alias("n_unstable"), F.min(unstable_idx).alias("last_unstable_idx"),
+        F.min_by("labelled", "idx").alias("is_labeled_flaky"), F.bool_and("passed").alias("passed"))
+    finding = F.when((F.col("n_unstable") > 0) & ~F.col("is_labeled_flaky"), "label_missing") \
+        .when(F.col("is_labeled_flaky") & F.col("passed"), "label_unneeded").otherwise("ok")
+    return per_test.select("test_name", "ran", "n_unstable", "last_unstable_idx", "is_labeled_flaky", finding.alias("finding"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenboard.operators.history import FAILED_VERDICT, PASS, verdict
+
 SIGNATURE_PATTERN = r"DataCaseName-(.*)-END"
 DEFAULT_NEW_ISSUE_URL = "issues/new"
 DRAFT_LINKS = 10
@@ -51,3 +53,23 @@ def issue_drafts(latest_failed: DataFrame, linked: DataFrame,
         "test_name", F.size("links").cast("int").alias("n_links"),
         F.col("issue_url").isNotNull().alias("existing"), title.alias("title"), body.alias("body"),
         F.coalesce(F.col("issue_url"), new_url).alias("url"))
+
+
+def issue_followup(issues: DataFrame, cells: DataFrame) -> DataFrame:
+    """For every issue that names a test, the test's newest verdict and what to
+    do: close the issue as a 'duplicate' of a newer open one, 'close' it since
+    the test passed wherever it ran, 'reopen' it since the test fails again and
+    no newer or open issue names it, or 'none'. `cells` comes from
+    `history.status_counts`."""
+    named = issues.select("issue_number", signature(F.col("body")).alias("test_name"), "state").where("test_name is not null")
+    per_test = named.groupBy("test_name").agg(
+        F.max("issue_number").alias("newest"), F.max(F.when(F.col("state") == "open", F.col("issue_number"))).alias("newest_open"))
+    v = cells.select("test_name", "idx", verdict(F.col("num_failed"), F.col("num_flaky")).alias("v"))
+    verdicts = v.groupBy("test_name").agg(F.min_by("v", "idx").alias("verdict"), F.bool_and(F.col("v") == PASS).alias("passed"))
+    is_open = F.col("state") == "open"
+    action = F.when(is_open & (F.col("newest_open") > F.col("issue_number")), "duplicate") \
+        .when(is_open & F.col("passed"), "close") \
+        .when((F.col("state") == "closed") & (F.col("verdict") == FAILED_VERDICT) & F.col("newest_open").isNull()
+              & (F.col("newest") == F.col("issue_number")), "reopen").otherwise("none")
+    return named.join(per_test.join(verdicts, "test_name", "left"), "test_name") \
+        .select("issue_number", "test_name", "state", "verdict", action.alias("action"))

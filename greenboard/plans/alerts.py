@@ -148,3 +148,8 @@ def owner_alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """Per owner, one message with its failing and flaky alert tests."""
     rc = window_results(spark, root)
     return alerts.owner_alert_digest(alerts.failing_alerts(rc), alerts.flaky_alerts(rc), results(spark, root))
+
+
+def issue_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Which issues about tests to close, to reopen, or to merge as duplicates."""
+    return issues.issue_followup(read_table(spark, root, "issues"), history.status_counts(window_results(spark, root)))
