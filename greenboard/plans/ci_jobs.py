@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenboard.operators import ci_jobs, test_states
-from greenboard.plans.common import results
+from greenboard.plans.common import commits, results
 from greenboard.plans.logs import _events, etl_build_logs, test_states as newest_states
 from greenboard.sources import build_logs, result_history, tables, versions
 from greenboard.sources.tables import read_table
@@ -162,3 +162,12 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(listed(releases, "release_result", F.col("doc_key"), "no release config")) \
         .unionByName(listed(checks, "check_suite", F.col("commit"), "unknown conclusion"))
     return tables.materialize(found, spark, "ingest_rejects")
+
+
+def retire_old_results(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Move the results of commits that left the index from the lasting result
+    table in folder `history` into its summary of old results, and return that."""
+    history = _history(spark, root, history)
+    old = read_table(spark, root, "commit_feed").join(commits(spark, root), "sha", "left_anti")
+    result_history.retire(spark, history, old)
+    return result_history.retired(spark, history)

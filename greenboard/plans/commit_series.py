@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from greenboard.operators import commit_series, history
 from greenboard.plans.common import of_commits, results
 from greenboard.sources import tables, versions
-from greenboard.sources.commits import DEFAULT_LAST_N
+from greenboard.functions.status import FAILED
+from greenboard.operators.alerts import FLAKY_WINDOW
+from greenboard.sources.commits import DEFAULT_LAST_N, parse_commits
 
 COMMITS_DDL = "pos bigint, sha string, age_rank int"
 COUNTS_DDL = ("test_name string, age_rank int, num_failed bigint, num_flaky bigint, num_passed bigint, num_slow bigint, "
@@ -22,6 +24,8 @@ COUNTS_DDL = ("test_name string, age_rank int, num_failed bigint, num_flaky bigi
 RANKING_DDL = "age_rank int, rank bigint, test_name string, score double, previous_rank bigint"
 SKETCHES_DDL = "test_name string, age_rank int, n bigint, sketch binary"
 TREND_DDL = "age_rank int, test_name string, n bigint, p50 double, p90 double"
+FAILURES_DDL = "test_name string, age_rank int, num_failed bigint"
+ALERTS_DDL = "age_rank int, kind string, test_name string, failed_count bigint"
 #: Steps in which the jobs take in a whole commit feed.
 STEPS = 3
 
@@ -91,3 +95,24 @@ def duration_trend(spark: SparkSession, root: str, folder: str | None = None) ->
     folder = folder or tables.new_work_dir(spark, "duration_trend")
     _in_steps(spark, root, lambda commits: add_duration_trends(spark, folder, commits, results(spark, root)))
     return _series(spark, folder, TREND_DDL).select("pos", "sha", "test_name", "n", "p50", "p90")
+
+
+def add_alerts(spark: SparkSession, folder: str, commits: DataFrame, rows: DataFrame) -> None:
+    """Add the tests on alert at each of the new `commits` to the series in
+    `folder`. Failure counts are kept for the longest alert window only."""
+    def failures(rc: DataFrame) -> DataFrame:
+        return rc.where(F.col("status") == FAILED).groupBy("test_name", "age_rank").agg(F.count("*").alias("num_failed"))
+
+    _add_commits(spark, folder, commits, rows, FLAKY_WINDOW, FAILURES_DDL, ALERTS_DDL, failures,
+                 lambda cells, first, last, _: commit_series.alerts_at_commits(cells, first, last))
+
+
+def alert_episodes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """When each test went on alert, when the alert was cleared, and when an
+    alert run first reported it, from the series in `folder` (a new one if not given)."""
+    folder = folder or tables.new_work_dir(spark, "alert_episodes")
+    _in_steps(spark, root, lambda commits: add_alerts(spark, folder, commits, results(spark, root)))
+    times = parse_commits(tables.read_table(spark, root, "commit_feed")).select("pos", F.col("unix_time_s").alias("unix_time"))
+    commits = versions.read_version(spark, folder, "commits", COMMITS_DDL).join(times, "pos")
+    return commit_series.alert_episodes(versions.read_version(spark, folder, "series", ALERTS_DDL), commits,
+                                        tables.read_table(spark, root, "alert_runs"))

@@ -6,6 +6,8 @@ load only adds files. It also lists its deliveries with their size and a
 digest, so readers take the rows of each delivery's newest load, and a load
 that brings nothing new writes nothing. `compact` merges the loads now and
 then and orders the rows by commit, so that files of other commits are skipped.
+`retire` moves the results of old commits into a summary, in the same version, so
+that readers find each result in one of the two.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenboard.functions.status import FAILED, FLAKY, PASSED
 from greenboard.sources import versions
 from greenboard.sources.tables import TEST_RESULT_COLUMNS, TEST_RESULT_DDL, clustered_results
 
 ROWS_DDL = f"{TEST_RESULT_DDL}, source string, load bigint"
 DELIVERIES_DDL = "source string, job_id string, load bigint, n bigint, digest decimal(38,0)"
+SUMMARY_DDL = ("test_name string, sha string, n_failed bigint, n_flaky bigint, n_passed bigint, n_other bigint, "
+               "total_duration_s double, is_labeled_flaky boolean, owner string")
 #: Sources: build logs, and rows for whole jobs that were there from the start.
 LOGS, FIRST_JOBS = "build_logs", "first_jobs"
 
@@ -87,3 +92,32 @@ def compact(spark: SparkSession, root: str) -> None:
     deliveries = _newest_deliveries(versions.read_parts(spark, parts.get("deliveries", []), DELIVERIES_DDL))
     versions.publish(spark, root, {"results": [versions.write_part(rows, root, "results")],
                                    "deliveries": [versions.write_part(deliveries, root, "deliveries")]})
+
+
+def retire(spark: SparkSession, root: str, commits: DataFrame) -> bool:
+    """Take the results of `commits` (sha) out of the table and add them to the
+    summary of old results; say whether there were any. Results that arrive for
+    such commits later are added by the next run. A job that is delivered again
+    after that counts again."""
+    parts = versions.current_version(spark, root)[1]
+    rows, commits = rows_with_source(spark, root), commits.select("sha").distinct()
+    old = rows.join(commits, "sha", "left_semi")
+    if old.isEmpty():
+        return False
+    status = F.coalesce("status", F.lit(""))
+    counts = {"n_failed": status == FAILED, "n_flaky": status == FLAKY, "n_passed": status == PASSED,
+              "n_other": ~status.isin(FAILED, FLAKY, PASSED)}
+    summary = old.groupBy("test_name", "sha").agg(
+        *[F.count_if(met).alias(name) for name, met in counts.items()], F.sum("test_duration_s").alias("total_duration_s"),
+        F.bool_or("is_labeled_flaky").alias("is_labeled_flaky"), F.min("owner").alias("owner"))
+    kept = rows.join(commits, "sha", "left_anti").select(*TEST_RESULT_COLUMNS, "source", "load")
+    versions.publish(spark, root, {"results": [versions.write_part(clustered_results(kept), root, "results")],
+                                   "summary": [*parts.get("summary", []), versions.write_part(summary, root, "summary")]})
+    return True
+
+
+def retired(spark: SparkSession, root: str) -> DataFrame:
+    """The summary of old results: a row per test and commit."""
+    sums = ["n_failed", "n_flaky", "n_passed", "n_other", "total_duration_s"]
+    return versions.read_version(spark, root, "summary", SUMMARY_DDL).groupBy("test_name", "sha").agg(
+        *[F.sum(c).alias(c) for c in sums], F.bool_or("is_labeled_flaky").alias("is_labeled_flaky"), F.min("owner").alias("owner"))

@@ -59,3 +59,20 @@ def test_a_repeated_refresh_gives_the_same_cards(spark, tmp_path):
     assert_same_rows(first, again)
     number, parts = versions.current_version(spark, site)
     assert number == 2 and set(parts) == {"test_result", "commits", "rejects", "cards"}
+
+
+def test_alerts_dont_depend_on_the_steps_and_keep_few_counts(spark, tmp_path):
+    folder = scale_dir("sf0.01")
+    feed = read_table(spark, folder, "commit_feed").select("pos", "sha").orderBy("pos").limit(90)
+    positions = sorted((r["pos"] for r in feed.collect()), reverse=True)
+    series = []
+    for name, cuts in (("one", [0, 90]), ("four", [0, 1, 40, 41, 90])):
+        root = str(tmp_path / name)
+        for first, last in zip(cuts, cuts[1:]):
+            step = feed.where(F.col("pos").between(positions[last - 1], positions[first]))
+            commit_series.add_alerts(spark, root, step, results(spark, folder))
+            kept = versions.read_version(spark, root, "cells", commit_series.FAILURES_DDL)
+            assert kept.where(F.col("age_rank") <= first - 20).count() == 0
+        series.append(versions.read_version(spark, root, "series", commit_series.ALERTS_DDL).collect())
+    assert len(series[0]) > 10
+    assert_same_rows(*[[tuple(r) for r in rows] for rows in series])

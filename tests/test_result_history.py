@@ -97,3 +97,22 @@ def test_job_ingests_can_be_repeated_on_one_table(spark, tmp_path):
     assert len(current(spark, root)) == len(want)
     per_source = result_history.rows_with_source(spark, root).groupBy("source").agg(F.count("*")).collect()
     assert len(per_source) == 6
+
+
+def test_retired_results_are_summed_up_once(spark, history, monkeypatch):
+    root, first = history
+    old = spark.createDataFrame([("b",), ("b",)], "sha string")
+    late = [result("t1", "5", "FAILED", "b"), result("t1", "5", "FAILED", "b"), result("t1", "5", "SKIPPED", "b")]
+    assert not result_history.retire(spark, root, old)
+    result_history.load(spark, root, frame(spark, late), result_history.LOGS)
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "publish", lambda *_: None)  # a run that stops before its last step
+        result_history.retire(spark, root, old)
+    assert_same_rows(current(spark, root), [*first, *late])
+    assert result_history.retired(spark, root).count() == 0
+    assert result_history.retire(spark, root, old)
+    assert not result_history.retire(spark, root, old)
+    result_history.load(spark, root, frame(spark, [result("t1", "6", "PASSED", "b")]), result_history.LOGS)
+    assert result_history.retire(spark, root, old)
+    assert_same_rows(current(spark, root), first)
+    assert_same_rows([tuple(r) for r in result_history.retired(spark, root).collect()], [("t1", "b", 2, 0, 1, 1, 4.0, False, None)])
