@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck_views, scale_dir
 from greenboard.operators import reference_sql
@@ -213,12 +214,34 @@ def test_streaming_ingest_equals_batch_after_restart_and_replay(spark, scale, mo
         compacted = log_ingest.read_ingested_results(spark, store)
         assert_same_rows([tuple(r) for r in compacted.collect()], expected)
     assert log_ingest.compact_ingested_results(spark, store) == last
-    # Only the snapshot is read then: one folder for each commit.
+    # Only the snapshot is read then: one folder for each group of commits.
     folders = [os.path.dirname(path) for path in compacted.inputFiles()]
     assert folders and all("/snapshot/test_result/" in path for path in folders)
     assert len({os.path.basename(path) for path in folders}) == len(set(folders))
 
 
+def test_ingest_of_many_commits_writes_few_folders(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    # Made up for this test: 600 commits with one log each. The tags arrive after the summaries.
+    logs_ = spark.range(600).select(F.sha1(F.col("id").cast("string")).alias("sha"), F.col("id").cast("string").alias("job_id"),
+                                    F.lit("bazel_log.1").alias("file_name"))
+    jobs = logs_.select("job_id", "sha", F.lit("url").alias("job_url"), F.lit("linux").alias("os"), F.lit("").alias("build_env"))
+    oversized, states = spark.createDataFrame([], "key string"), spark.createDataFrame([], "doc_key string, state string")
+    arrivals = ['{"id": {"testSummary": {"label": "//a:b"}}, "testSummary": {"overallStatus": "PASSED", "totalRunDurationMillis": "1000"}}',
+                '{"id": {"targetConfigured": {"label": "//a:b"}}, "configured": {"targetKind": "py_test rule", "tag": ["team:core"]}}']
+    for batch, line in enumerate(arrivals):
+        lines = logs_.select("*", F.lit(batch + 1).alias("line_no"), F.lit(line).alias("line"))
+        log_ingest.process_log_batch(spark, lines, batch, store, jobs, oversized, states)
+        log_ingest.compact_ingested_results(spark, store)
+        rows = log_ingest.read_ingested_results(spark, store)
+        assert {tuple(r) for r in rows.select("test_name", "owner").collect()} == {("linux://a:b", "core" if batch else "unknown")}
+        assert rows.count() == rows.select("sha").distinct().count() == 600
+    for folders in versions.current_version(spark, f"{store}/snapshot")[1].values():
+        assert len(folders) <= 256
+    [attempt] = os.scandir(os.path.join(store, "events", "batch_id=0"))
+    assert len([f for f in os.scandir(attempt.path) if f.is_dir()]) <= 256
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_alert_refresh_equals_batch_alerts_after_restart(spark, scale):
     folder = scale_dir(scale)
